@@ -43,3 +43,16 @@ def new_run_dir(spark: SparkSession, job: str, output: str | None = None) -> str
     """A fresh folder for one run of a job, so no run overwrites a path being read."""
     base = output.rstrip("/") if output else f"{shared_root(spark)}/mercato/{job}"
     return f"{base}/run-{uuid.uuid4().hex[:12]}"
+
+
+def ship_python_code() -> None:
+    """Send this package's Python functions to workers by value.
+
+    Pandas functions of the ledger and the streams run in Python workers; this
+    lets them run where the package is not installed on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["mercato"])
