@@ -21,6 +21,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "mer
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
