@@ -130,13 +130,16 @@ def _load(spark: SparkSession, source, run: str | None):
         yield name, raw, checked
 
 
-def load_marketplace(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+def load_marketplace(
+    spark: SparkSession, source, output: str | None = None, run_dir: str | None = None
+) -> DataFrame:
     """Loads the eight sales tables and reports input, kept and rejected rows per table.
 
     Accepted rows go to `<run>/<table>`, rejected rows with their reason to
-    `<run>/rejected/<table>`; the run folder is fresh for every call.
+    `<run>/rejected/<table>`; the run folder is fresh for every call unless a
+    caller names it with `run_dir`.
     """
-    run = new_run_dir(spark, "load_marketplace", output)
+    run = run_dir or new_run_dir(spark, "load_marketplace", output)
     rows = []
     for name, raw, checked in _load(spark, source, run):
         n_in = raw.count()
