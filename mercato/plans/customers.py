@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
+from mercato.functions import sql_text as S
 from mercato.operators.ranking import attach_scalar, ntile
 from mercato.plans.sales import share_of_total
 from mercato.sources.tables import Marketplace

@@ -36,13 +36,15 @@ OPTIONAL = {
     "order_reviews": {"review_comment_title", "review_comment_message", "review_answer_timestamp"},
 }
 
-# Value rules per table; a rule evaluating to NULL passes.
-CHECKS: dict[str, list[Column]] = {
-    "order_headers": [F.col("order_status").isin(*C.ORDER_STATUSES)],
-    "order_items": [F.col("price") >= 0, F.col("freight_value") >= 0],
-    "order_payments": [F.col("payment_value") >= 0, F.col("payment_installments") >= 1],
-    "order_reviews": [F.col("review_score").between(1, 5)],
-}
+def _checks(name: str) -> list[Column]:
+    """Value rules of a table; a rule evaluating to NULL passes."""
+    rules = {
+        "order_headers": lambda: [F.col("order_status").isin(*C.ORDER_STATUSES)],
+        "order_items": lambda: [F.col("price") >= 0, F.col("freight_value") >= 0],
+        "order_payments": lambda: [F.col("payment_value") >= 0, F.col("payment_installments") >= 1],
+        "order_reviews": lambda: [F.col("review_score").between(1, 5)],
+    }
+    return rules.get(name, list)()
 
 # References to parent tables: (child column, parent table, parent column).
 PARENTS = {
@@ -86,7 +88,7 @@ def _first_failure(name: str, df: DataFrame, kept: dict[str, DataFrame]) -> Data
     for c in required:
         not_null = not_null | F.col(c).isNull()
     check = F.lit(False)
-    for rule in CHECKS.get(name, []):
+    for rule in _checks(name):
         check = check | ~F.coalesce(rule, F.lit(True))
     out = df
     missing = F.lit(False)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
+from mercato.functions import sql_text as S
 from mercato.operators.ranking import top_k
 from mercato.sources.tables import Marketplace
 
@@ -131,3 +132,42 @@ def price_freight_sample(
         n,
         [F.col("__draw"), F.col("order_id"), F.col("order_item_id")],
     ).select("order_id", "order_item_id", "price", "freight_value", "category")
+
+
+# ---- reference statements (DuckDB) -------------------------------------------
+
+CATEGORY_SALES_SQL = (
+    "WITH "
+    + S.CTES
+    + f""",
+pk AS (SELECT DISTINCT ON (lower(trim(product_id))) lower(trim(product_id)) AS pk, category FROM pc)
+SELECT pk.category AS category_en, count(DISTINCT i.order_id)::BIGINT AS order_count,
+       count(*)::BIGINT AS item_count, CAST(sum(i.price) AS DECIMAL(20,2)) AS total_revenue,
+       {S.rnd_money('sum(i.price)', 'count(*)')} AS avg_price,
+       {S.rnd_money('sum(i.freight_value)', 'count(*)')} AS avg_freight
+FROM i JOIN pk ON lower(trim(i.product_id)) = pk.pk GROUP BY 1
+"""
+)
+
+TOP_CATEGORIES_SQL = (
+    "WITH "
+    + S.CTES
+    + f"""
+SELECT pc.category AS category_en, count(DISTINCT i.order_id)::BIGINT AS order_count,
+       count(*)::BIGINT AS item_count, CAST(sum(i.price) AS DECIMAL(20,2)) AS total_revenue,
+       {S.rnd_money('sum(i.price)', 'count(*)')} AS avg_price
+FROM i JOIN pc USING (product_id) WHERE pc.category IS NOT NULL
+GROUP BY 1 ORDER BY total_revenue DESC, category_en LIMIT 10
+"""
+)
+
+TOP_PRODUCTS_SQL = (
+    "WITH "
+    + S.CTES
+    + f"""
+SELECT i.product_id, pc.category, count(DISTINCT i.order_id)::BIGINT AS order_count,
+       CAST(sum(i.price) AS DECIMAL(20,2)) AS total_revenue,
+       {S.rnd_money('sum(i.price)', 'count(*)')} AS avg_price
+FROM i JOIN pc USING (product_id) GROUP BY 1, 2 ORDER BY total_revenue DESC, product_id LIMIT 10
+"""
+)

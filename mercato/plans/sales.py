@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
+from mercato.functions import sql_text as S
 from mercato.operators.ranking import attach_scalar, top_k
 from mercato.sources.tables import Marketplace
 
@@ -331,3 +332,119 @@ def share_of_total(df: DataFrame, count_col: str, out: str, places: int) -> Data
     return attach_scalar(df, total).withColumn(
         out, C.pct(F.col(count_col), F.col("__total"), places)
     ).drop("__total")
+
+
+# ---- reference statements (DuckDB) -------------------------------------------
+
+_ORDER_FULL_CTE = (
+    "WITH "
+    + S.CTES
+    + """,
+ia AS (SELECT ok, sum(price + freight_value) AS amt, sum(price) AS sp, sum(freight_value) AS sf
+       FROM i GROUP BY ok),
+ra AS (SELECT ok, count(*) AS n, sum(review_score) AS ss FROM r GROUP BY ok),
+fo AS (
+  SELECT o.order_id, o.customer_id, c.customer_unique_id, c.customer_state, o.order_status,
+         o.order_purchase_timestamp, ia.amt * greatest(coalesce(ra.n, 1), 1) AS total_amount
+  FROM o JOIN c ON o.ck = c.ck LEFT JOIN ia ON ia.ok = o.ok LEFT JOIN ra ON ra.ok = o.ok)
+"""
+)
+
+MONTHLY_SALES_SQL = (
+    _ORDER_FULL_CTE
+    + """
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month,
+       count(*)::BIGINT AS total_orders,
+       count(DISTINCT customer_id)::BIGINT AS unique_customers,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue
+FROM fo WHERE order_status = 'delivered' GROUP BY 1
+"""
+)
+
+REVENUE_TREND_SQL = (
+    _ORDER_FULL_CTE
+    + """
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, count(*)::BIGINT AS orders,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM fo WHERE order_status = 'delivered' GROUP BY 1
+"""
+)
+
+STATE_PROFILE_SQL = (
+    _ORDER_FULL_CTE
+    + f"""
+SELECT upper(trim(customer_state)) AS state, count(*)::BIGINT AS orders,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+       {S.rnd_money('sum(total_amount)', 'count(total_amount)')} AS avg_order_value
+FROM fo WHERE order_status = 'delivered' GROUP BY 1
+"""
+)
+
+TOP_STATES_SQL = (
+    _ORDER_FULL_CTE
+    + f"""
+SELECT upper(trim(customer_state)) AS state, count(*)::BIGINT AS order_count,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       {S.rnd_money('sum(total_amount)', 'count(total_amount)')} AS avg_order_value
+FROM fo WHERE order_status = 'delivered' GROUP BY 1
+ORDER BY total_revenue DESC NULLS LAST, state ASC NULLS FIRST LIMIT 10
+"""
+)
+
+MONTHLY_REVENUE_SQL = (
+    "WITH "
+    + S.CTES
+    + f"""
+SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS month,
+       count(DISTINCT o.order_id)::BIGINT AS order_count,
+       count(DISTINCT o.customer_id)::BIGINT AS unique_customers,
+       CAST(sum(i.price + i.freight_value) AS DECIMAL(20,2)) AS total_revenue,
+       {S.rnd_money('sum(i.price + i.freight_value)', 'count(*)')} AS avg_order_value
+FROM o JOIN i ON i.ok = o.ok WHERE o.order_status = 'delivered' GROUP BY 1
+"""
+)
+
+ORDER_TOTAL_SQL = (
+    "WITH "
+    + S.CTES
+    + """
+SELECT o.order_id,
+       CAST(coalesce((SELECT sum(price + freight_value) FROM i WHERE i.ok = o.ok), 0) AS DECIMAL(20,2))
+         AS order_total
+FROM o
+"""
+)
+
+SHIPPING_DAYS_SQL = (
+    "WITH "
+    + S.CTES
+    + """
+SELECT order_id,
+       CASE WHEN order_status = 'delivered'
+            THEN CAST(date_diff('day', CAST(order_purchase_timestamp AS DATE),
+                                CAST(order_delivered_customer_date AS DATE)) AS INTEGER) END
+         AS shipping_days
+FROM o
+"""
+)
+
+HOURLY_ORDERS_SQL = (
+    "WITH "
+    + S.CTES
+    + """,
+h AS (SELECT CAST(hour(order_purchase_timestamp) AS INTEGER) AS hour_of_day, count(*)::BIGINT AS order_count
+      FROM o GROUP BY 1)
+SELECT hour_of_day, order_count,
+       hour_of_day = (SELECT hour_of_day FROM h ORDER BY order_count DESC, hour_of_day LIMIT 1) AS is_peak
+FROM h
+"""
+)
+
+ORDER_STATUS_MIX_SQL = (
+    "WITH "
+    + S.CTES
+    + f""",
+s AS (SELECT order_status, count(*)::BIGINT AS n FROM o GROUP BY 1)
+SELECT order_status, n AS count, {S.rnd('100 * n', '(SELECT sum(n) FROM s)', 2)} AS pct FROM s
+"""
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
+from mercato.functions import sql_text as S
 from mercato.operators import ledger as L
 from mercato.operators.ranking import global_rank
 from mercato.session import new_run_dir
