@@ -162,3 +162,66 @@ def repurchase_buckets(spark: SparkSession, source) -> DataFrame:
     return share_of_total(per_bucket, "customer_count", "pct", 2).orderBy(
         F.col("customer_count").desc()
     )
+
+
+# ---- reference statements (DuckDB) -------------------------------------------
+
+_RFM = (
+    "WITH "
+    + S.CTES
+    + """,
+ia AS (SELECT ok, sum(price) AS sp FROM i GROUP BY ok),
+po AS (SELECT o.order_id, c.customer_unique_id AS uid, o.order_purchase_timestamp AS ts, ia.sp
+       FROM o JOIN ia ON ia.ok = o.ok JOIN c ON c.ck = o.ck WHERE o.order_status = 'delivered'),
+p AS (SELECT uid,
+             CAST(date_diff('day', CAST(max(ts) AS DATE),
+                  (SELECT CAST(max(order_purchase_timestamp) AS DATE) FROM o)) AS INTEGER) AS recency,
+             count(DISTINCT order_id)::BIGINT AS frequency, CAST(sum(sp) AS DECIMAL(20,2)) AS monetary
+      FROM po GROUP BY uid),
+s AS (SELECT uid, recency, frequency, monetary,
+             CAST(ntile(5) OVER (ORDER BY recency DESC, uid) AS INTEGER) AS r_score,
+             CAST(ntile(5) OVER (ORDER BY frequency, uid) AS INTEGER) AS f_score,
+             CAST(ntile(5) OVER (ORDER BY monetary, uid) AS INTEGER) AS m_score
+      FROM p)
+"""
+)
+
+CUSTOMER_RFM_SQL = (
+    _RFM
+    + """
+SELECT uid AS customer_unique_id, recency, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_segment
+FROM s
+"""
+)
+
+RFM_SEGMENTS_SQL = (
+    _RFM
+    + f""",
+g AS (SELECT CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS seg, *
+      FROM s)
+SELECT seg AS rfm_segment, count(*)::BIGINT AS customer_count,
+       {S.rnd_money('sum(monetary)', 'count(*)')} AS avg_monetary,
+       {S.rnd('sum(frequency)', 'count(*)', 1)} AS avg_frequency,
+       {S.rnd('sum(recency)', 'count(*)', 1)} AS avg_recency,
+       CASE left(seg, 1) WHEN '5' THEN 'Champions' WHEN '4' THEN 'Loyal Customers'
+            WHEN '3' THEN 'Potential Loyalists' WHEN '2' THEN 'At Risk' WHEN '1' THEN 'Lost Customers' END
+         AS segment_label
+FROM g GROUP BY seg
+"""
+)
+
+REPURCHASE_BUCKETS_SQL = (
+    "WITH "
+    + S.CTES
+    + f""",
+n AS (SELECT c.customer_unique_id, count(DISTINCT o.order_id) AS n
+      FROM o JOIN c ON c.ck = o.ck WHERE o.order_status = 'delivered' GROUP BY 1),
+b AS (SELECT CASE WHEN n = 1 THEN 'One-time' WHEN n <= 3 THEN '2-3 times' WHEN n <= 5 THEN '4-5 times'
+                  ELSE '6+ times' END AS purchase_frequency, count(*)::BIGINT AS customer_count
+      FROM n GROUP BY 1)
+SELECT purchase_frequency, customer_count,
+       {S.rnd('100 * customer_count', '(SELECT sum(customer_count) FROM b)', 2)} AS pct
+FROM b
+"""
+)

@@ -266,3 +266,98 @@ def seed_inventory(
         (10 + F.floor(uniform("safety") * 40)).cast("int").alias("safety_stock"),
         F.lit(str(run_time)).cast("timestamp_ntz").alias("last_updated"),
     )
+
+
+# ---- reference statements (DuckDB) -------------------------------------------
+
+_STOCK = (
+    "WITH "
+    + S.CTES
+    + """,
+inv AS (SELECT product_id, coalesce(stock_qty, 100) AS stock_qty, coalesce(safety_stock, 20) AS safety_stock,
+               last_updated FROM inventory),
+st AS (SELECT *, CASE WHEN stock_qty = 0 THEN 'Out of Stock' WHEN stock_qty <= safety_stock THEN 'Low Stock'
+                      WHEN stock_qty <= 2 * safety_stock THEN 'Warning' ELSE 'Healthy' END AS stock_status
+       FROM inv)
+"""
+)
+
+INVENTORY_STATUS_SQL = (
+    _STOCK
+    + """
+SELECT st.product_id, pc.category, st.stock_qty, st.safety_stock, st.stock_qty - st.safety_stock AS surplus,
+       st.stock_status, st.last_updated
+FROM st LEFT JOIN pc USING (product_id)
+"""
+)
+
+INVENTORY_HEALTH_SQL = (
+    _STOCK
+    + f""",
+g AS (SELECT stock_status, count(*)::BIGINT AS n FROM st GROUP BY 1)
+SELECT stock_status, n AS product_count, {S.rnd('100 * n', '(SELECT sum(n) FROM g)', 2)} AS pct FROM g
+"""
+)
+
+LOW_STOCK_REPORT_SQL = (
+    _STOCK
+    + """
+SELECT st.product_id, pc.category, st.stock_qty, st.safety_stock, st.stock_qty - st.safety_stock AS surplus,
+       st.last_updated
+FROM st LEFT JOIN pc USING (product_id) WHERE st.stock_qty <= st.safety_stock
+"""
+)
+
+_TURNOVER = (
+    _STOCK
+    + f""",
+sold AS (SELECT product_id, count(DISTINCT order_id) AS o, count(*) AS u, sum(price) AS sp FROM i GROUP BY 1),
+tv AS (
+  SELECT pc.product_id, pc.category, inv.stock_qty AS current_stock, inv.safety_stock,
+         coalesce(sold.o, 0)::BIGINT AS total_orders, coalesce(sold.u, 0)::BIGINT AS total_units_sold,
+         {S.rnd_money('sold.sp', 'sold.u')} AS avg_selling_price,
+         CAST(sold.sp AS DECIMAL(20,2)) AS total_revenue,
+         CASE WHEN inv.stock_qty <> 0 THEN {S.rnd('coalesce(sold.u, 0)', 'inv.stock_qty', 4)} END AS turnover_ratio,
+         CASE WHEN inv.stock_qty <> 0 THEN coalesce(sold.u, 0) / inv.stock_qty END AS ratio
+  FROM pc LEFT JOIN (SELECT DISTINCT ON (product_id) * FROM inv) inv USING (product_id)
+  LEFT JOIN sold USING (product_id)),
+tc AS (SELECT *, CASE WHEN total_units_sold = 0 THEN 'Dead Stock' WHEN ratio < 0.1 THEN 'Slow Moving'
+                      WHEN ratio < 0.5 THEN 'Normal' ELSE 'Fast Moving' END AS movement_class
+       FROM tv)
+"""
+)
+
+INVENTORY_TURNOVER_SQL = (
+    _TURNOVER
+    + """
+SELECT product_id, category, current_stock, safety_stock, total_orders, total_units_sold, avg_selling_price,
+       total_revenue, turnover_ratio, movement_class
+FROM tc
+"""
+)
+
+FASTEST_TURNOVER_SQL = (
+    _TURNOVER
+    + """
+SELECT product_id, category, current_stock, total_units_sold, turnover_ratio, movement_class
+FROM tc WHERE ratio IS NOT NULL ORDER BY ratio DESC, product_id LIMIT 10
+"""
+)
+
+SLOWEST_TURNOVER_SQL = (
+    _TURNOVER
+    + """
+SELECT product_id, category, current_stock, total_units_sold, turnover_ratio, movement_class
+FROM tc ORDER BY ratio ASC NULLS FIRST, product_id LIMIT 10
+"""
+)
+
+INITIAL_STOCK_ALERTS_SQL = (
+    _STOCK
+    + """
+SELECT product_id, 'LOW_STOCK' AS alert_type,
+       'Initial stock ' || stock_qty || ' is at or below safety level ' || safety_stock AS alert_msg,
+       CAST(0 AS TINYINT) AS is_resolved, CAST(NULL AS TIMESTAMP) AS resolved_at
+FROM st WHERE stock_qty <= safety_stock
+"""
+)

@@ -451,3 +451,50 @@ def place_orders(
     sinks.write_table(inv_after, f"{run}/inventory")
     sinks.write_table(stored.filter(~F.col("accepted")), f"{run}/rejected_requests")
     return stored.select("request_id", "seq", "accepted", "reject_reason", "order_id", "new_stock")
+
+
+# ---- reference statements (DuckDB) -------------------------------------------
+
+_OPENING = """
+op AS (SELECT DISTINCT ON (lower(trim(product_id))) lower(trim(product_id)) AS product_id,
+              coalesce(stock_qty, 100) AS s0, coalesce(safety_stock, 20) AS safety
+       FROM inventory)
+"""
+
+RESTOCK_SQL = (
+    "WITH "
+    + _OPENING
+    + """,
+rs AS (SELECT lower(trim(product_id)) AS product_id, sum(change_qty) AS added, count(*) AS n
+       FROM (SELECT DISTINCT ON (seq) * FROM stock_commands)
+       WHERE upper(trim(kind)) = 'RESTOCK' AND change_qty > 0 GROUP BY 1)
+SELECT rs.product_id, rs.added::BIGINT AS added, (op.s0 + rs.added)::BIGINT AS stock_qty,
+       CAST(op.safety AS INTEGER) AS safety_stock, rs.n::BIGINT AS restocks
+FROM rs JOIN op USING (product_id)
+"""
+)
+
+BULK_RESTOCK_SQL = (
+    "WITH "
+    + _OPENING
+    + """,
+e AS (SELECT lower(trim(x)) AS product_id, qty
+      FROM (SELECT DISTINCT ON (seq) * FROM bulk_restocks), unnest(string_split(product_id_list, ',')) AS t(x)
+      WHERE trim(x) <> '' AND qty > 0),
+a AS (SELECT product_id, sum(qty) AS added FROM e GROUP BY 1)
+SELECT a.product_id, a.added::BIGINT AS added, (op.s0 + a.added)::BIGINT AS stock_qty
+FROM a JOIN op USING (product_id)
+"""
+)
+
+NEGATIVE_REVIEW_ALERTS_SQL = (
+    "WITH "
+    + S.CTES
+    + """,
+fi AS (SELECT ok, arg_min(product_id, order_item_id) AS product_id FROM i GROUP BY ok)
+SELECT r.review_id, r.order_id, fi.product_id, 'NEGATIVE_REVIEW' AS alert_type,
+       'Order ' || r.order_id || ' received score ' || r.review_score AS alert_msg,
+       CAST(0 AS TINYINT) AS is_resolved, r.review_creation_date AS created_at
+FROM r JOIN fi ON fi.ok = r.ok WHERE r.review_score <= 2
+"""
+)
