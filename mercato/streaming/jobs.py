@@ -69,13 +69,20 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def _batch_writer(base: str, parts: dict):
-    """foreachBatch writer: each part is stored under <base>/<part>/batch=<id>, idempotently."""
+    """foreachBatch writer: each part is stored under <base>/<part>/batch=<id>, idempotently.
+
+    The first part is the micro-batch itself; it is written once and the other
+    parts are derived from that stored copy, so the stateful plan runs once per
+    batch. A replayed batch overwrites its own folders.
+    """
+    names = list(parts)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        for part, derive in parts.items():
-            derive(batch).write.mode("overwrite").parquet(f"{base}/{part}/batch={batch_id}")
-        batch.unpersist()
+        first = f"{base}/{names[0]}/batch={batch_id}"
+        parts[names[0]](batch).write.mode("overwrite").parquet(first)
+        stored = batch.sparkSession.read.parquet(first)
+        for part in names[1:]:
+            parts[part](stored).write.mode("overwrite").parquet(f"{base}/{part}/batch={batch_id}")
 
     return write
 
@@ -132,10 +139,11 @@ def _ledger_state_fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) ->
 def _ledger_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     ship_python_code()
     mk = Marketplace.of(spark, source)
+    # Each source drops repeated seq rows; seq values of the two never coincide.
     cmds = L.commands_from_tables(
         read_table_stream(spark, source, "stock_commands", max_files),
         read_table_stream(spark, source, "bulk_restocks", max_files),
-    ).dropDuplicates(["seq", "position"])
+    )
     opening = L.opening_stock(mk.table("inventory"))
     return (
         cmds.join(opening, "product_id", "left")
@@ -188,6 +196,7 @@ def stream_inventory_status(
     """
     run = output or new_run_dir(spark, "stream_inventory_status")
     parts = {
+        "ledger": lambda b: b,
         "status_updates": lambda b: b.filter("applied")
         .groupBy("product_id")
         .agg(F.max_by(F.struct("seq", "position", "new_stock"), F.struct("seq", "position")).alias("u"))
