@@ -109,13 +109,10 @@ def _fold_schema() -> T.StructType:
             T.StructField("product_id", T.StringType()),
             T.StructField("bucket", T.LongType()),
             T.StructField("seg", T.LongType()),
-            T.StructField("is_break", T.IntegerType()),
-            T.StructField("seq", T.LongType()),
-            T.StructField("position", T.IntegerType()),
-            T.StructField("start", T.LongType()),
-            T.StructField("old", T.LongType()),
-            T.StructField("new", T.LongType()),
-            T.StructField("reason", T.StringType()),
+            T.StructField("run_start", T.LongType()),
+            T.StructField("brk_old", T.LongType()),
+            T.StructField("brk_new", T.LongType()),
+            T.StructField("brk_reason", T.StringType()),
         ]
     )
 
@@ -129,13 +126,13 @@ def _apply_one(kind: str, d: int, s: int) -> tuple[int, str | None]:
 
 
 def _fold_partition(batches):
-    """Sequential pass over run summaries and breakpoints, product by product.
+    """Sequential pass over segment summaries, product by product.
 
     Rows arrive hash-partitioned by product and sorted by (product, bucket,
-    seg, is_break, seq, position), so one pass with a carried state handles
-    every product of the partition, across Arrow batch boundaries. A run row
-    (is_break 0) carries a = sum of its deltas and b = -min(0, min prefix) and
-    maps s to a + max(s, b); a breakpoint row applies its own rule.
+    seg), one per segment: the run of closed-form commands (a = sum of deltas,
+    b = -min(0, min prefix), mapping s to a + max(s, b)) followed by at most
+    one breakpoint command. One pass with a carried state handles every
+    product of the partition, across Arrow batch boundaries.
     """
     current = None
     s = 0
@@ -145,36 +142,36 @@ def _fold_partition(batches):
             continue
         pids = pdf["product_id"].to_numpy()
         s0 = pdf["s0"].to_numpy()
-        is_break = pdf["is_break"].to_numpy()
         a = pdf["a"].to_numpy()
         b = pdf["b"].to_numpy()
-        kinds = pdf["kind"].to_numpy()
-        deltas = pdf["d"].to_numpy()
-        start = np.zeros(n, dtype=np.int64)
-        new = np.zeros(n, dtype=np.int64)
+        has_run = pdf["has_run"].to_numpy()
+        has_break = pdf["has_break"].to_numpy()
+        kinds = pdf["brk_kind"].to_numpy()
+        deltas = pdf["brk_d"].to_numpy()
+        run_start = np.zeros(n, dtype=np.int64)
+        brk_old = np.zeros(n, dtype=np.int64)
+        brk_new = np.zeros(n, dtype=np.int64)
         reason: list[str | None] = [None] * n
         for i in range(n):
             if pids[i] != current:
                 current = pids[i]
                 s = int(s0[i])
-            start[i] = s
-            if is_break[i] == 0:
+            run_start[i] = s
+            if has_run[i]:
                 s = int(a[i]) + max(s, int(b[i]))
-            else:
+            brk_old[i] = s
+            if has_break[i]:
                 s, reason[i] = _apply_one(kinds[i], int(deltas[i]), s)
-            new[i] = s
+            brk_new[i] = s
         yield pd.DataFrame(
             {
                 "product_id": pids,
                 "bucket": pdf["bucket"].to_numpy(),
                 "seg": pdf["seg"].to_numpy(),
-                "is_break": is_break.astype("int32"),
-                "seq": pdf["seq"].to_numpy(),
-                "position": pdf["position"].to_numpy().astype("int32"),
-                "start": start,
-                "old": start,
-                "new": new,
-                "reason": reason,
+                "run_start": run_start,
+                "brk_old": brk_old,
+                "brk_new": brk_new,
+                "brk_reason": reason,
             }
         )
 
@@ -232,11 +229,15 @@ def stock_ledger(commands: DataFrame, inventory: DataFrame, chunks: int = 64) ->
     is_break = (F.col("s0") < 0) | ((F.col("kind") == "ADJUST") & (F.col("d") < 0))
     known = known.withColumn("is_break", is_break.cast("int"))
     # Non-positive restocks are rejected whatever the stock: a zero step.
+    # Breakpoints take no step in the running sums; the fold applies them.
     step = F.when(
-        (F.col("kind") == "RESTOCK") & (F.col("d") <= 0), F.lit(0).cast("long")
+        (F.col("is_break") == 1) | ((F.col("kind") == "RESTOCK") & (F.col("d") <= 0)),
+        F.lit(0).cast("long"),
     ).otherwise(F.col("d"))
-    known = known.withColumn("step", F.when(F.col("is_break") == 0, step).otherwise(F.lit(0).cast("long")))
+    known = known.withColumn("step", step)
 
+    # A segment is a chunk's run of closed-form commands up to and including
+    # the next breakpoint: seg counts the breakpoints before a row.
     order = [F.col("seq"), F.col("position")]
     w_chunk = Window.partitionBy("product_id", "bucket").orderBy(*order)
     known = known.withColumn(
@@ -245,91 +246,42 @@ def stock_ledger(commands: DataFrame, inventory: DataFrame, chunks: int = 64) ->
             F.sum("is_break").over(w_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).cast("long"),
     )
-    w_run = Window.partitionBy("product_id", "bucket", "seg").orderBy(*order)
-    runs = known.filter(F.col("is_break") == 0)
-    runs = runs.withColumn("P", F.sum("step").over(w_run.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = runs.withColumn(
-        "m", F.least(F.lit(0).cast("long"), F.min("P").over(w_run.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    runs = runs.withColumn("P_prev", F.col("P") - F.col("step"))
-    runs = runs.withColumn(
-        "m_prev",
-        F.least(
-            F.lit(0).cast("long"),
-            F.coalesce(
-                F.min("P").over(w_run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")
-            ),
-        ),
+    w_seg = Window.partitionBy("product_id", "bucket", "seg").orderBy(*order)
+    zero = F.lit(0).cast("long")
+    rows = (
+        known.withColumn("P", F.sum("step").over(w_seg.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("m", F.least(zero, F.min("P").over(w_seg.rowsBetween(Window.unboundedPreceding, 0))))
+        .withColumn("P_prev", F.col("P") - F.col("step"))
+        .withColumn(
+            "m_prev",
+            F.least(zero, F.coalesce(F.min("P").over(w_seg.rowsBetween(Window.unboundedPreceding, -1)), zero)),
+        )
     )
-
-    summaries = runs.groupBy("product_id", "bucket", "seg").agg(
-        F.sum("step").alias("a"),
-        (-F.least(F.lit(0).cast("long"), F.min("P"))).alias("b"),
+    brk = F.col("is_break") == 1
+    segments = rows.groupBy("product_id", "bucket", "seg").agg(
         F.first("s0").alias("s0"),
-    ).select(
-        "product_id",
-        "bucket",
-        "seg",
-        F.lit(0).alias("is_break"),
-        F.lit(-1).cast("long").alias("seq"),
-        F.lit(-1).cast("int").alias("position"),
-        F.lit("RUN").alias("kind"),
-        F.lit(0).cast("long").alias("d"),
-        "a",
-        "b",
-        "s0",
-    )
-    breaks = known.filter(F.col("is_break") == 1).select(
-        "product_id",
-        "bucket",
-        "seg",
-        F.lit(1).alias("is_break"),
-        "seq",
-        "position",
-        "kind",
-        "d",
-        F.lit(0).cast("long").alias("a"),
-        F.lit(0).cast("long").alias("b"),
-        "s0",
+        F.sum("step").alias("a"),
+        (-F.least(zero, F.min("P"))).alias("b"),
+        F.max(1 - F.col("is_break")).cast("boolean").alias("has_run"),
+        F.max("is_break").cast("boolean").alias("has_break"),
+        F.first(F.when(brk, F.col("kind")), ignorenulls=True).alias("brk_kind"),
+        F.coalesce(F.first(F.when(brk, F.col("d")), ignorenulls=True), zero).alias("brk_d"),
     )
     folded = (
-        summaries.unionByName(breaks)
-        .repartition("product_id")
-        .sortWithinPartitions("product_id", "bucket", "seg", "is_break", "seq", "position")
+        segments.repartition("product_id")
+        .sortWithinPartitions("product_id", "bucket", "seg")
         .mapInPandas(_fold_partition, schema=_fold_schema())
     )
-
-    run_starts = folded.filter(F.col("is_break") == 0).select(
-        "product_id", "bucket", "seg", F.col("start").alias("run_start")
-    )
-    run_rows = runs.join(run_starts, ["product_id", "bucket", "seg"]).select(
-        "product_id",
-        "seq",
-        "position",
-        "ts",
-        "kind",
-        "change_qty",
-        "reference",
-        "safety",
-        "d",
-        (F.col("P_prev") + F.greatest(F.col("run_start"), -F.col("m_prev"))).alias("old"),
-        (F.col("P") + F.greatest(F.col("run_start"), -F.col("m"))).alias("new"),
-    ).withColumn(
-        "reason",
-        F.when((F.col("kind") == "RESTOCK") & (F.col("d") <= 0), "non_positive_quantity").when(
-            (F.col("kind") == "ORDER") & (F.col("old") < 1), "insufficient_stock"
-        ),
-    )
-    break_rows = known.filter(F.col("is_break") == 1).join(
-        folded.filter(F.col("is_break") == 1).select("product_id", "seq", "position", "old", "new", "reason"),
-        ["product_id", "seq", "position"],
-    ).select(
-        "product_id", "seq", "position", "ts", "kind", "change_qty", "reference", "safety", "d",
-        "old", "new", "reason",
-    )
-    applied_rows = run_rows.unionByName(break_rows)
-    applied = F.col("reason").isNull()
-    resolved = applied_rows.select(
+    joined = rows.join(folded, ["product_id", "bucket", "seg"])
+    run_old = F.col("P_prev") + F.greatest(F.col("run_start"), -F.col("m_prev"))
+    run_new = F.col("P") + F.greatest(F.col("run_start"), -F.col("m"))
+    old = F.when(brk, F.col("brk_old")).otherwise(run_old)
+    new = F.when(brk, F.col("brk_new")).otherwise(run_new)
+    run_reason = F.when(
+        (F.col("kind") == "RESTOCK") & (F.col("d") <= 0), "non_positive_quantity"
+    ).when((F.col("kind") == "ORDER") & (run_old < 1), "insufficient_stock")
+    reason = F.when(brk, F.col("brk_reason")).otherwise(run_reason)
+    resolved = joined.select(
         "product_id",
         "seq",
         "position",
@@ -337,12 +289,12 @@ def stock_ledger(commands: DataFrame, inventory: DataFrame, chunks: int = 64) ->
         "kind",
         F.col("d").cast("int").alias("change_qty"),
         "reference",
-        applied.alias("applied"),
-        F.col("old").cast("int").alias("old_stock"),
-        F.col("new").cast("int").alias("new_stock"),
+        reason.isNull().alias("applied"),
+        old.cast("int").alias("old_stock"),
+        new.cast("int").alias("new_stock"),
         F.col("safety").cast("int").alias("safety_stock"),
-        F.col("reason").alias("reject_reason"),
-        (applied & (F.col("new") <= F.col("safety")) & (F.col("safety") < F.col("old"))).alias("alert"),
+        reason.alias("reject_reason"),
+        (reason.isNull() & (new <= F.col("safety")) & (F.col("safety") < old)).alias("alert"),
     )
     unknown = unknown.withColumn(
         "change_qty",

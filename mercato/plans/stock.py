@@ -372,24 +372,31 @@ def place_orders(
         .when(F.col("applied"), F.lit(None))
         .otherwise(F.coalesce(F.col("__stock_reason"), F.lit("insufficient_stock")))
     )
+    accepted = reason.isNull()
     result = out.select(
         "request_id",
         "seq",
-        reason.isNull().alias("accepted"),
+        accepted.alias("accepted"),
         reason.alias("reject_reason"),
-        F.when(reason.isNull(), F.md5(F.col("request_id"))).alias("order_id"),
-        F.when(reason.isNull(), F.col("new_stock")).cast("int").alias("new_stock"),
+        F.when(accepted, F.md5(F.col("request_id"))).alias("order_id"),
+        F.when(accepted, F.col("new_stock")).cast("int").alias("new_stock"),
         "ts",
         "customer_id",
         "product_id",
+        F.col("product_key"),
         "seller_id",
         "price",
         "freight_value",
     )
     if not write:
-        return result.drop("ts", "customer_id", "product_id", "seller_id", "price", "freight_value")
+        return result.select("request_id", "seq", "accepted", "reject_reason", "order_id", "new_stock")
+    # The outcome is stored once; orders, items, log, alerts and stock all
+    # derive from the stored copy, so the ledger runs once.
+    ledger_cols = led.select(
+        "seq", "old_stock", "safety_stock", F.col("alert").alias("__alert")
+    )
     run = new_run_dir(spark, "place_orders", output)
-    sinks.write_table(result, f"{run}/outcomes")
+    sinks.write_table(result.join(ledger_cols, "seq", "left"), f"{run}/outcomes")
     stored = spark.read.parquet(f"{run}/outcomes")
     ok = stored.filter("accepted")
     sinks.append(
@@ -417,10 +424,9 @@ def place_orders(
         ),
         f"{run}/order_items",
     )
-    applied_led = led.filter("applied")
     sinks.append(
-        applied_led.select(
-            "product_id",
+        ok.select(
+            F.col("product_key").alias("product_id"),
             F.lit(-1).alias("change_qty"),
             "old_stock",
             "new_stock",
@@ -431,8 +437,8 @@ def place_orders(
         f"{run}/inventory_log",
     )
     sinks.append(
-        applied_led.filter("alert").select(
-            "product_id",
+        ok.filter("__alert").select(
+            F.col("product_key").alias("product_id"),
             F.lit("LOW_STOCK").alias("alert_type"),
             F.format_string("Stock dropped to %d (safety: %d)", "new_stock", "safety_stock").alias("alert_msg"),
             F.lit(0).cast("tinyint").alias("is_resolved"),
@@ -441,9 +447,8 @@ def place_orders(
         ),
         f"{run}/inventory_alert",
     )
-    inv_after = L.opening_stock(mk.table("inventory")).join(
-        applied_led.groupBy("product_id").agg(F.min("new_stock").alias("__after")), "product_id", "left"
-    ).select(
+    after = ok.groupBy(F.col("product_key").alias("product_id")).agg(F.min("new_stock").alias("__after"))
+    inv_after = L.opening_stock(mk.table("inventory")).join(after, "product_id", "left").select(
         "product_id",
         F.coalesce("__after", "s0").cast("int").alias("stock_qty"),
         F.col("safety").cast("int").alias("safety_stock"),
