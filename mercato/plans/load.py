@@ -9,6 +9,8 @@ first rule it failed: not_null, check, missing_parent or duplicate_key.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,22 +116,47 @@ def _first_failure(name: str, df: DataFrame, kept: dict[str, DataFrame]) -> Data
     ).select(*df.columns, "reason")
 
 
-def _load(spark: SparkSession, source, run: str | None):
-    """Loads every table parent-first; yields (name, raw, checked) per table."""
+# Tables by depth in the key graph: a level only references earlier levels, so
+# the tables of one level load concurrently.
+LEVELS = (
+    ("customers", "sellers", "category_translation", "order_payments"),
+    ("products", "order_headers"),
+    ("order_items", "order_reviews"),
+)
+
+
+def _load(spark: SparkSession, source, run: str | None) -> list[tuple[str, int, int, DataFrame]]:
+    """Loads every table parent-first; returns (name, input rows, kept rows, checked) per table.
+
+    With a run folder, accepted rows are written to `<run>/<table>` and
+    rejected rows with their reason to `<run>/rejected/<table>`, and children
+    check references against the accepted tables as written.
+    """
     mk = Marketplace.of(spark, source)
     kept: dict[str, DataFrame] = {}
-    for name in SALES_TABLES:
+    results: dict[str, tuple[str, int, int, DataFrame]] = {}
+
+    def one(name: str) -> tuple[str, int, int, DataFrame, DataFrame]:
         raw = mk.table(name)
         checked = _first_failure(name, clean_table(name, raw), kept)
-        if run is not None:
-            sinks.write_table(checked, f"{run}/_checked/{name}")
-            checked = spark.read.parquet(f"{run}/_checked/{name}")
-            sinks.write_table(checked.filter(F.col("reason").isNull()).drop("reason"), f"{run}/{name}")
-            sinks.write_table(checked.filter(F.col("reason").isNotNull()), f"{run}/rejected/{name}")
-            kept[name] = spark.read.parquet(f"{run}/{name}")
+        accepted = checked.filter(F.col("reason").isNull()).drop("reason")
+        if run is None:
+            return name, 0, 0, checked, accepted
+        sinks.write_table(accepted, f"{run}/{name}")
+        sinks.write_table(checked.filter(F.col("reason").isNotNull()), f"{run}/rejected/{name}")
+        stored = spark.read.parquet(f"{run}/{name}")
+        return name, raw.count(), stored.count(), checked, stored
+
+    for level in LEVELS:
+        if run is None:
+            done = [one(n) for n in level]
         else:
-            kept[name] = checked.filter(F.col("reason").isNull()).drop("reason")
-        yield name, raw, checked
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                done = list(pool.map(one, level))
+        for name, n_in, n_kept, checked, accepted in done:
+            kept[name] = accepted
+            results[name] = (name, n_in, n_kept, checked)
+    return [results[n] for n in SALES_TABLES]
 
 
 def load_marketplace(
@@ -142,11 +169,7 @@ def load_marketplace(
     caller names it with `run_dir`.
     """
     run = run_dir or new_run_dir(spark, "load_marketplace", output)
-    rows = []
-    for name, raw, checked in _load(spark, source, run):
-        n_in = raw.count()
-        n_kept = checked.filter(F.col("reason").isNull()).count()
-        rows.append((name, n_in, n_kept, n_in - n_kept))
+    rows = [(name, n_in, n_kept, n_in - n_kept) for name, n_in, n_kept, _ in _load(spark, source, run)]
     return spark.createDataFrame(
         rows, "table_name string, input_rows bigint, kept_rows bigint, rejected_rows bigint"
     )
@@ -159,7 +182,7 @@ def load_reject_summary(spark: SparkSession, source) -> DataFrame:
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
         .select(F.lit(name).alias("table_name"), "reason", "rejected_rows")
-        for name, _, checked in _load(spark, source, None)
+        for name, _, _, checked in _load(spark, source, None)
     ]
     out = frames[0]
     for f in frames[1:]:
