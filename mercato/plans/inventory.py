@@ -83,10 +83,18 @@ def low_stock_report(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def _turnover(mk: Marketplace) -> DataFrame:
-    """Per product: stock, units, orders, revenue, exact and rounded ratio, class."""
+def _turnover(mk: Marketplace, delivered_only: bool = False) -> DataFrame:
+    """Per product: stock, units, orders, revenue, exact and rounded ratio, class.
+
+    Units count item rows of any order status; `delivered_only` counts only
+    items of delivered orders instead.
+    """
     products = mk.product_categories()
-    sold = mk.items().groupBy("product_id").agg(
+    items = mk.items()
+    if delivered_only:
+        delivered = mk.orders().filter(F.col("order_status") == "delivered").select("order_key")
+        items = items.withColumn("order_key", C.clean_id("order_id")).join(delivered, "order_key", "left_semi")
+    sold = items.groupBy("product_id").agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.count(F.lit(1)).alias("total_units_sold"),
         F.sum("price").alias("sum_price"),
@@ -117,9 +125,9 @@ def _turnover(mk: Marketplace) -> DataFrame:
     )
 
 
-def inventory_turnover(spark: SparkSession, source) -> DataFrame:
+def inventory_turnover(spark: SparkSession, source, delivered_only: bool = False) -> DataFrame:
     """Units sold against current stock per product, classed from dead to fast moving."""
-    return _turnover(Marketplace.of(spark, source)).drop("__ratio")
+    return _turnover(Marketplace.of(spark, source), delivered_only).drop("__ratio")
 
 
 TURNOVER_COLUMNS = [

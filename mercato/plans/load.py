@@ -83,8 +83,15 @@ def clean_table(name: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _first_failure(name: str, df: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
-    """Adds `reason`: the first failing rule, or NULL when the row passes."""
+def _first_failure(
+    name: str, df: DataFrame, kept: dict[str, DataFrame], unique_person: bool = False
+) -> DataFrame:
+    """Adds `reason`: the first failing rule, or NULL when the row passes.
+
+    With `unique_person`, customers also keep one row per customer_unique_id,
+    as the source schema declared it unique (which drops repeat buyers' later
+    customer ids and, through the references, their orders).
+    """
     required = [c for c in df.columns if c not in OPTIONAL.get(name, set())]
     not_null = F.lit(False)
     for c in required:
@@ -110,10 +117,20 @@ def _first_failure(name: str, df: DataFrame, kept: dict[str, DataFrame]) -> Data
         *[F.col(c).asc_nulls_first() for c in others]
     )
     ranked = out.withColumn("__rank", F.when(F.col("reason").isNull(), F.row_number().over(w)))
-    return ranked.withColumn(
+    ranked = ranked.withColumn(
         "reason",
         F.when(F.col("reason").isNull() & (F.col("__rank") > 1), "duplicate_key").otherwise(F.col("reason")),
-    ).select(*df.columns, "reason")
+    )
+    if unique_person and name == "customers":
+        wp = Window.partitionBy("customer_unique_id", F.col("reason").isNull()).orderBy("customer_id")
+        ranked = ranked.withColumn("__prank", F.when(F.col("reason").isNull(), F.row_number().over(wp)))
+        ranked = ranked.withColumn(
+            "reason",
+            F.when(F.col("reason").isNull() & (F.col("__prank") > 1), "duplicate_key").otherwise(
+                F.col("reason")
+            ),
+        )
+    return ranked.select(*df.columns, "reason")
 
 
 # Tables by depth in the key graph: a level only references earlier levels, so
@@ -125,7 +142,9 @@ LEVELS = (
 )
 
 
-def _load(spark: SparkSession, source, run: str | None) -> list[tuple[str, int, int, DataFrame]]:
+def _load(
+    spark: SparkSession, source, run: str | None, unique_person: bool = False
+) -> list[tuple[str, int, int, DataFrame]]:
     """Loads every table parent-first; returns (name, input rows, kept rows, checked) per table.
 
     With a run folder, accepted rows are written to `<run>/<table>` and
@@ -138,7 +157,7 @@ def _load(spark: SparkSession, source, run: str | None) -> list[tuple[str, int,
 
     def one(name: str) -> tuple[str, int, int, DataFrame, DataFrame]:
         raw = mk.table(name)
-        checked = _first_failure(name, clean_table(name, raw), kept)
+        checked = _first_failure(name, clean_table(name, raw), kept, unique_person)
         accepted = checked.filter(F.col("reason").isNull()).drop("reason")
         if run is None:
             return name, 0, 0, checked, accepted
@@ -160,7 +179,11 @@ def _load(spark: SparkSession, source, run: str | None) -> list[tuple[str, int,
 
 
 def load_marketplace(
-    spark: SparkSession, source, output: str | None = None, run_dir: str | None = None
+    spark: SparkSession,
+    source,
+    output: str | None = None,
+    run_dir: str | None = None,
+    unique_person: bool = False,
 ) -> DataFrame:
     """Loads the eight sales tables and reports input, kept and rejected rows per table.
 
@@ -169,20 +192,23 @@ def load_marketplace(
     caller names it with `run_dir`.
     """
     run = run_dir or new_run_dir(spark, "load_marketplace", output)
-    rows = [(name, n_in, n_kept, n_in - n_kept) for name, n_in, n_kept, _ in _load(spark, source, run)]
+    rows = [
+        (name, n_in, n_kept, n_in - n_kept)
+        for name, n_in, n_kept, _ in _load(spark, source, run, unique_person)
+    ]
     return spark.createDataFrame(
         rows, "table_name string, input_rows bigint, kept_rows bigint, rejected_rows bigint"
     )
 
 
-def load_reject_summary(spark: SparkSession, source) -> DataFrame:
+def load_reject_summary(spark: SparkSession, source, unique_person: bool = False) -> DataFrame:
     """Rejected rows of the marketplace load per table and first failing rule."""
     frames = [
         checked.filter(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
         .select(F.lit(name).alias("table_name"), "reason", "rejected_rows")
-        for name, _, _, checked in _load(spark, source, None)
+        for name, _, _, checked in _load(spark, source, None, unique_person)
     ]
     out = frames[0]
     for f in frames[1:]:

@@ -275,10 +275,10 @@ def restock(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def bulk_restock(spark: SparkSession, source) -> DataFrame:
+def bulk_restock(spark: SparkSession, source, max_items: int | None = None) -> DataFrame:
     """Every listed product restocked by its list's quantity, each repeat again."""
     mk = Marketplace.of(spark, source)
-    entries = L.bulk_entries(mk.table("bulk_restocks")).filter(F.col("change_qty") > 0)
+    entries = L.bulk_entries(mk.table("bulk_restocks"), max_items).filter(F.col("change_qty") > 0)
     added = entries.groupBy("product_id").agg(F.sum(F.col("change_qty").cast("long")).alias("added"))
     opening = L.opening_stock(mk.table("inventory"))
     return added.join(opening, "product_id").select(
