@@ -58,7 +58,7 @@ def commands_from_tables(stock_commands: DataFrame, bulk_restocks: DataFrame | N
     (position 0). Each non-blank entry of a bulk restock list becomes a RESTOCK
     of the list's quantity at (seq, 1, 2, ...).
     """
-    cmds = stock_commands.dropDuplicates(["seq"]).select(
+    cmds = stock_commands.dropDuplicates().select(
         C.clean_id("product_id").alias("product_id"),
         F.col("seq").cast("long").alias("seq"),
         F.lit(0).alias("position"),
@@ -84,7 +84,7 @@ def bulk_entries(bulk_restocks: DataFrame, max_items: int | None = None) -> Data
     )
     if max_items is not None:
         ids = F.slice(ids, 1, max_items)
-    return bulk_restocks.dropDuplicates(["seq"]).select(
+    return bulk_restocks.dropDuplicates().select(
         "seq", "ts", "qty", F.posexplode(ids).alias("__pos", "product_id")
     ).select(
         "product_id",

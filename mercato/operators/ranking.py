@@ -25,15 +25,16 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Adds the columns of a one-row frame to every row of `df`.
+    """Adds the columns of a one-row aggregate to every row of `df`.
 
-    The one-row side is broadcast and matched on a constant key, so this is a
-    broadcast hash join, not a Cartesian product.
+    The aggregate becomes a scalar subquery: Spark runs it once and inlines
+    its value, so no join (and no Cartesian product) is planned.
     """
-    key = "__one"
-    return df.withColumn(key, F.lit(1)).join(
-        F.broadcast(one_row.withColumn(key, F.lit(1))), key
-    ).drop(key)
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*[F.col(c) for c in cols]).alias("__scalar")).scalar()
+    return df.withColumn("__scalar", packed).select(
+        "*", *[F.col(f"__scalar.{c}").alias(c) for c in cols]
+    ).drop("__scalar")
 
 
 def global_rank(

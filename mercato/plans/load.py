@@ -2,7 +2,8 @@
 
 Each table is read with its explicit schema, cleaned, checked (NOT NULL,
 value rules, references to already *kept* parents), de-duplicated on its key
-and written. Children check their references against the parents as written,
+and written. Rejected rows carry their reason and a copy count, so a row
+repeated many times is stored once. Children check their references against the parents as written,
 so a rejected parent rejects its children too. Every rejected row keeps the
 first rule it failed: not_null, check, missing_parent or duplicate_key.
 """
@@ -109,28 +110,38 @@ def _first_failure(
     reason = (
         F.when(not_null, "not_null").when(check, "check").when(missing, "missing_parent")
     )
-    out = out.withColumn("reason", reason)
+    out = out.withColumn("reason", reason).select(*df.columns, "reason")
+    failed = out.filter(F.col("reason").isNotNull()).withColumn("copies", F.lit(1).cast("long"))
+    # Among passing rows one per key is kept. Whole-row copies first collapse
+    # into one row with a copy count (combined map-side, so a key repeated on
+    # a third of all rows never reaches one task as rows); the smallest
+    # distinct row of a key is kept and every other copy is a duplicate.
     keys = list(PRIMARY_KEYS[name])
-    # One passing row per key is kept, chosen by a total order on the row.
     others = [c for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys, F.col("reason").isNull()).orderBy(
-        *[F.col(c).asc_nulls_first() for c in others]
-    )
-    ranked = out.withColumn("__rank", F.when(F.col("reason").isNull(), F.row_number().over(w)))
-    ranked = ranked.withColumn(
-        "reason",
-        F.when(F.col("reason").isNull() & (F.col("__rank") > 1), "duplicate_key").otherwise(F.col("reason")),
+    distinct = (
+        out.filter(F.col("reason").isNull())
+        .groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
+    body = F.struct(*[F.col(c) for c in others])
+    kept = distinct.groupBy(*keys).agg(F.min(body).alias("__kept"))
     if unique_person and name == "customers":
-        wp = Window.partitionBy("customer_unique_id", F.col("reason").isNull()).orderBy("customer_id")
-        ranked = ranked.withColumn("__prank", F.when(F.col("reason").isNull(), F.row_number().over(wp)))
-        ranked = ranked.withColumn(
-            "reason",
-            F.when(F.col("reason").isNull() & (F.col("__prank") > 1), "duplicate_key").otherwise(
-                F.col("reason")
-            ),
-        )
-    return ranked.select(*df.columns, "reason")
+        # The person id is unique too: of the kept rows, the smallest customer_id per person stays.
+        kept = kept.withColumn("customer_unique_id", F.col("__kept.customer_unique_id"))
+        winners = kept.groupBy("customer_unique_id").agg(F.min("customer_id").alias("customer_id"))
+        kept = kept.join(winners, ["customer_unique_id", "customer_id"], "left_semi").drop("customer_unique_id")
+    marked = distinct.join(kept, keys, "left").withColumn(
+        "__is_kept", F.coalesce(body.eqNullSafe(F.col("__kept")), F.lit(False))
+    )
+    accepted = marked.filter("__is_kept").select(
+        *df.columns, F.lit(None).cast("string").alias("reason"), F.lit(1).cast("long").alias("copies")
+    )
+    duplicates = (
+        marked.withColumn("copies", F.col("copies") - F.col("__is_kept").cast("long"))
+        .filter(F.col("copies") > 0)
+        .select(*df.columns, F.lit("duplicate_key").alias("reason"), "copies")
+    )
+    return failed.unionByName(accepted).unionByName(duplicates)
 
 
 # Tables by depth in the key graph: a level only references earlier levels, so
@@ -158,7 +169,7 @@ def _load(
     def one(name: str) -> tuple[str, int, int, DataFrame, DataFrame]:
         raw = mk.table(name)
         checked = _first_failure(name, clean_table(name, raw), kept, unique_person)
-        accepted = checked.filter(F.col("reason").isNull()).drop("reason")
+        accepted = checked.filter(F.col("reason").isNull()).drop("reason", "copies")
         if run is None:
             return name, 0, 0, checked, accepted
         sinks.write_table(accepted, f"{run}/{name}")
@@ -206,7 +217,7 @@ def load_reject_summary(spark: SparkSession, source, unique_person: bool = False
     frames = [
         checked.filter(F.col("reason").isNotNull())
         .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+        .agg(F.sum("copies").alias("rejected_rows"))
         .select(F.lit(name).alias("table_name"), "reason", "rejected_rows")
         for name, _, _, checked in _load(spark, source, None, unique_person)
     ]
@@ -228,7 +239,7 @@ def write_partitioned_orders(
     path = output or f"{shared_root(spark)}/mercato/orders_by_status_month"
     orders = (
         mk.table("order_headers")
-        .dropDuplicates(["order_id"])
+        .dropDuplicates()
         .withColumn("order_status", C.clean_status("order_status"))
         .withColumn("purchase_month", F.date_format("order_purchase_timestamp", "yyyy-MM"))
     )

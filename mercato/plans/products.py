@@ -111,7 +111,7 @@ def price_freight_sample(
     are the six with the most item rows (ties by name).
     """
     mk = Marketplace.of(spark, source)
-    items = mk.table("order_items").dropDuplicates(["order_id", "order_item_id"])
+    items = mk.table("order_items").dropDuplicates()
     items = items.join(mk.product_categories(), "product_id")
     if categories is None:
         chosen = top_k(

@@ -312,7 +312,7 @@ def place_orders(
     request is a duplicate. A rejected request writes nothing.
     """
     mk = Marketplace.of(spark, source)
-    req = mk.table("order_requests").dropDuplicates(["seq"]).withColumns(
+    req = mk.table("order_requests").dropDuplicates().withColumns(
         {
             "request_key": C.clean_id("request_id"),
             "customer_key": C.clean_id("customer_id"),

@@ -5,11 +5,14 @@ folder) per table, or a `Marketplace` built from DataFrames. The cleaned views
 below encode the conventions all reports share, so each job states only its
 own logic:
 
-* orders: one row per order_id (repeats are copies), status trimmed and
-  lower-cased;
+* orders: one row per order_id, status trimmed and lower-cased;
 * items: one row per (order_id, order_item_id), NULL freight as 0;
 * reviews: one row per (review_id, order_id), scores outside 1-5 dropped;
 * categories: product id -> English category name, with names cleaned.
+
+Rows repeating a key are whole-row copies in these exports, so repeats are
+removed on the whole row. Unlike keeping one row per key, that commutes with
+filters, which Catalyst then pushes below the shuffle and into the scan.
 """
 
 from __future__ import annotations
@@ -72,7 +75,7 @@ class Marketplace:
         """One row per order_id, status cleaned, customer key cleaned for joins."""
         return (
             self.table("order_headers")
-            .dropDuplicates(["order_id"])
+            .dropDuplicates()
             .withColumn("order_status", C.clean_status("order_status"))
             .withColumn("order_key", C.clean_id("order_id"))
             .withColumn("customer_key", C.clean_id("customer_id"))
@@ -82,7 +85,7 @@ class Marketplace:
         """One row per (order_id, order_item_id), one unit each, NULL freight as 0."""
         return (
             self.table("order_items")
-            .dropDuplicates(["order_id", "order_item_id"])
+            .dropDuplicates()
             .withColumn("freight_value", F.coalesce("freight_value", F.lit(0).cast("decimal(10,2)")))
         )
 
@@ -90,7 +93,7 @@ class Marketplace:
         """One row per (review_id, order_id) with a score of 1 to 5."""
         return (
             self.table("order_reviews")
-            .dropDuplicates(["review_id", "order_id"])
+            .dropDuplicates()
             .filter(F.col("review_score").between(1, 5))
         )
 
@@ -124,7 +127,7 @@ class Marketplace:
         """
         products = self.table("products").select(
             "product_id", C.clean_category_name("product_category_name").alias("cat_key")
-        ).dropDuplicates(["product_id"])
+        )
         t = self.translation().withColumnRenamed("product_category_name", "cat_key")
         return products.join(t, "cat_key", "left").select(
             "product_id", F.col("product_category_name_english").alias("category")

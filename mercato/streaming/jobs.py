@@ -268,7 +268,7 @@ def stream_order_intake(
     ship_python_code()
     mk = Marketplace.of(spark, source)
     run = output or new_run_dir(spark, "stream_order_intake")
-    req = read_table_stream(spark, source, "order_requests", max_files).dropDuplicates(["seq"])
+    req = read_table_stream(spark, source, "order_requests", max_files).dropDuplicates()
     req = req.withColumns(
         {
             "request_key": C.clean_id("request_id"),
@@ -337,7 +337,7 @@ def stream_review_alerts(
     reviews = (
         read_table_stream(spark, source, "order_reviews", max_files)
         .filter(F.col("review_score").between(1, 2))
-        .dropDuplicates(["review_id", "order_id"])
+        .dropDuplicates()
         .withColumn("order_key", C.clean_id("order_id"))
     )
     alerts = reviews.join(first_item, "order_key").select(
