@@ -182,11 +182,34 @@ def _fold_partition(batches):
         )
 
 
+def with_seq_buckets(df: DataFrame, chunks: int) -> DataFrame:
+    """Adds `bucket`: which of `chunks` equal slices of the seq range a row falls in.
+
+    The slices are fixed by the min and max seq alone, so every evaluation of
+    a plan assigns a row the same bucket.
+    """
+    bounds = df.agg(F.min("seq").alias("__lo"), F.max("seq").alias("__hi"))
+    width = F.greatest(
+        F.lit(1).cast("decimal(38,0)"),
+        F.ceil(
+            (F.col("__hi").cast("decimal(38,0)") - F.col("__lo").cast("decimal(38,0)") + F.lit(1))
+            / F.lit(chunks)
+        ),
+    )
+    return attach_scalar(df, bounds).withColumn(
+        "bucket",
+        F.floor(
+            (F.col("seq").cast("decimal(38,0)") - F.col("__lo").cast("decimal(38,0)")) / width
+        ).cast("long"),
+    ).drop("__lo", "__hi")
+
+
 def stock_ledger(commands: DataFrame, inventory: DataFrame, chunks: int = 64) -> DataFrame:
     """One row per command: the ledger with old and new stock, outcome and alert flag.
 
     `commands` has product_id (cleaned), seq, position, ts, kind, change_qty,
-    reference. Output columns follow LEDGER_SCHEMA plus ts and reference.
+    reference. Output columns follow LEDGER_SCHEMA plus ts, reference and the
+    seq chunk (`bucket`) each command was processed in.
     """
     ship_python_code()
     opening = opening_stock(inventory)
@@ -212,25 +235,11 @@ def stock_ledger(commands: DataFrame, inventory: DataFrame, chunks: int = 64) ->
         .otherwise("product_not_found")
         .alias("reject_reason"),
         F.lit(False).alias("alert"),
+        F.lit(-1).cast("long").alias("bucket"),
     )
 
-    # Chunks: equal slices of the global seq range, fixed by min/max only, so
-    # every evaluation assigns the same chunk to a row.
-    bounds = known.agg(F.min("seq").alias("__lo"), F.max("seq").alias("__hi"))
-
-    width = F.greatest(
-        F.lit(1).cast("decimal(38,0)"),
-        F.ceil(
-            (F.col("__hi").cast("decimal(38,0)") - F.col("__lo").cast("decimal(38,0)") + F.lit(1))
-            / F.lit(chunks)
-        ),
-    )
-    known = attach_scalar(known, bounds).withColumn(
-        "bucket",
-        F.floor(
-            (F.col("seq").cast("decimal(38,0)") - F.col("__lo").cast("decimal(38,0)")) / width
-        ).cast("long"),
-    ).drop("__lo", "__hi")
+    # Chunks: equal slices of the global seq range.
+    known = with_seq_buckets(known, chunks)
 
     is_break = (F.col("s0") < 0) | ((F.col("kind") == "ADJUST") & (F.col("d") < 0))
     known = known.withColumn("is_break", is_break.cast("int"))
@@ -301,6 +310,7 @@ def stock_ledger(commands: DataFrame, inventory: DataFrame, chunks: int = 64) ->
         F.col("safety").cast("int").alias("safety_stock"),
         reason.alias("reject_reason"),
         (reason.isNull() & (new <= F.col("safety")) & (F.col("safety") < old)).alias("alert"),
+        "bucket",
     )
     unknown = unknown.withColumn(
         "change_qty",

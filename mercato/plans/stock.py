@@ -138,6 +138,7 @@ def _alerts(mk: Marketplace, led: DataFrame) -> DataFrame:
         "product_id",
         F.lit(0).cast("long").alias("seq"),
         F.lit(-1).alias("position"),
+        F.lit(-1).cast("long").alias("bucket"),
         F.format_string("Initial stock %d is at or below safety level %d", "s0", "safety").alias("alert_msg"),
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
     )
@@ -145,6 +146,7 @@ def _alerts(mk: Marketplace, led: DataFrame) -> DataFrame:
         "product_id",
         "seq",
         "position",
+        "bucket",
         F.format_string("Stock dropped to %d (safety: %d)", "new_stock", "safety_stock").alias("alert_msg"),
         F.col("ts").alias("created_at"),
     )
@@ -153,31 +155,65 @@ def _alerts(mk: Marketplace, led: DataFrame) -> DataFrame:
         "product_id",
         "seq",
         "position",
+        "bucket",
         F.lit(None).cast("string").alias("alert_msg"),
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
         F.col("ts").alias("__restock_ts"),
     )
-    # As-of match: per product, walking back from the end, the nearest later
-    # restock. Only alerts and applied restocks enter this window.
-    w = Window.partitionBy("product_id").orderBy(F.col("seq").desc(), F.col("position").desc())
-    events = alerts.unionByName(restocks).withColumn(
-        "__next_restock",
-        F.last("__restock_ts", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-    ).withColumn(
-        "__has_next",
-        F.max(F.when(F.col("alert_msg").isNull(), 1)).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    return events.filter(F.col("alert_msg").isNotNull()).select(
+    return _resolve_by_next_restock(alerts, restocks).select(
         "product_id",
         "seq",
         F.lit("LOW_STOCK").alias("alert_type"),
         "alert_msg",
-        F.when(F.col("__has_next") == 1, 1).otherwise(0).cast("tinyint").alias("is_resolved"),
-        F.when(F.col("__has_next") == 1, F.col("__next_restock")).alias("resolved_at"),
+        F.when(F.col("__resolved_at").isNotNull(), 1).otherwise(0).cast("tinyint").alias("is_resolved"),
+        F.col("__resolved_at").alias("resolved_at"),
         "created_at",
     )
 
 
+def _resolve_by_next_restock(alerts: DataFrame, restocks: DataFrame) -> DataFrame:
+    """Adds `__resolved_at`: the time of the product's first applied restock after each alert.
+
+    An as-of match that stays bounded per task, over the ledger's seq chunks
+    (`bucket`): inside each (product, chunk) a window finds the next restock;
+    alerts after a chunk's last restock form one tail per chunk, matched to the
+    first restock of the next chunk holding one through a window over at most
+    two rows per chunk.
+    """
+    events = alerts.withColumn("__is_alert", F.lit(1)).unionByName(
+        restocks.withColumn("__is_alert", F.lit(0))
+    )
+    w_in = Window.partitionBy("product_id", "bucket").orderBy(F.col("seq").desc(), F.col("position").desc())
+    events = events.withColumn(
+        "__next_in", F.last("__restock_ts", ignorenulls=True).over(w_in.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    found = events.filter(F.col("__is_alert") == 1)
+    firsts = (
+        events.filter(F.col("__is_alert") == 0)
+        .groupBy("product_id", "bucket")
+        .agg(F.min_by("__restock_ts", F.struct("seq", "position")).alias("__first_ts"))
+        .withColumn("__tail", F.lit(0))
+    )
+    tails = (
+        found.filter(F.col("__next_in").isNull())
+        .select("product_id", "bucket")
+        .distinct()
+        .withColumn("__first_ts", F.lit(None).cast("timestamp_ntz"))
+        .withColumn("__tail", F.lit(1))
+    )
+    # Per product, later chunks first; a tail sorts before its own chunk's restocks.
+    w_b = Window.partitionBy("product_id").orderBy(F.col("bucket").desc(), F.col("__tail").desc())
+    cross = (
+        tails.unionByName(firsts)
+        .withColumn("__next_cross", F.last("__first_ts", ignorenulls=True).over(w_b.rowsBetween(Window.unboundedPreceding, -1)))
+        .filter(F.col("__tail") == 1)
+        .select("product_id", "bucket", "__next_cross")
+    )
+    return found.join(cross, ["product_id", "bucket"], "left").withColumn(
+        "__resolved_at", F.coalesce("__next_in", "__next_cross")
+    )
+
+
 def stock_alerts(spark: SparkSession, source) -> DataFrame:
     """Low-stock alerts from opening stock and from crossings, closed by later restocks."""
     mk = Marketplace.of(spark, source)
@@ -345,9 +381,11 @@ def place_orders(
         .when(F.col("__p").isNull() | F.col("__stocked").isNull(), "product_not_found")
     )
     flagged = flagged.withColumn("static_reason", static_reason)
-    w_id = Window.partitionBy("request_key").orderBy("seq")
     valid = flagged.filter(F.col("static_reason").isNull())
-    first_valid = valid.withColumn("__k", F.row_number().over(w_id)).filter(F.col("__k") == 1)
+    # The first valid occurrence of a request id: a min aggregate, combined
+    # map-side, so retries of one id never gather in a single task.
+    firsts = valid.groupBy("request_key").agg(F.min("seq").alias("seq"))
+    first_valid = valid.join(firsts, ["request_key", "seq"], "left_semi")
     as_orders = first_valid.select(
         F.col("product_key").alias("product_id"),
         "seq",

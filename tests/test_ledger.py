@@ -127,3 +127,19 @@ def test_intake_is_all_or_nothing(spark, tmp_path):
         3: (False, "duplicate_request", None),
         4: (False, "insufficient_stock", None),
     }
+
+
+def test_alerts_close_at_next_applied_restock(spark, data_dir):
+    import os
+
+    sf = os.path.join(data_dir, "sf0.01")
+    led = stock.ledger_frame(spark, sf, chunks=5).toPandas()
+    alerts = stock.stock_alerts(spark, sf).toPandas()
+    restocks = led[led.applied & (led.kind == "RESTOCK")].sort_values(["seq", "position"])
+    assert len(alerts) > 0
+    for a in alerts.itertuples():
+        later = restocks[(restocks.product_id == a.product_id) & (restocks.seq > a.seq)]
+        if later.empty:
+            assert a.is_resolved == 0 and pd.isna(a.resolved_at)
+        else:
+            assert a.is_resolved == 1 and pd.Timestamp(a.resolved_at) == pd.Timestamp(later.iloc[0].ts)
