@@ -212,14 +212,22 @@ def load_marketplace(
     )
 
 
-def load_reject_summary(spark: SparkSession, source, unique_person: bool = False) -> DataFrame:
-    """Rejected rows of the marketplace load per table and first failing rule."""
+def load_reject_summary(
+    spark: SparkSession, source, output: str | None = None, unique_person: bool = False
+) -> DataFrame:
+    """Rejected rows of the marketplace load per table and first failing rule.
+
+    The load runs into a fresh run folder, parents before children, and the
+    summary is read from the stored rejected rows.
+    """
+    run = new_run_dir(spark, "load_reject_summary", output)
+    _load(spark, source, run, unique_person)
     frames = [
-        checked.filter(F.col("reason").isNotNull())
+        spark.read.parquet(f"{run}/rejected/{name}")
         .groupBy("reason")
         .agg(F.sum("copies").alias("rejected_rows"))
         .select(F.lit(name).alias("table_name"), "reason", "rejected_rows")
-        for name, _, _, checked in _load(spark, source, None, unique_person)
+        for name in SALES_TABLES
     ]
     out = frames[0]
     for f in frames[1:]:
