@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments for the reference statements kept beside each query.
+"""DuckDB SQL fragments for the oracle statements kept beside each query.
 
 The statements state a query's result in plain relational form over the raw
 tables (registered as views under their names), independent of the Spark plan,

@@ -164,7 +164,7 @@ def repurchase_buckets(spark: SparkSession, source) -> DataFrame:
     )
 
 
-# ---- reference statements (DuckDB) -------------------------------------------
+# ---- oracle statements (DuckDB) -------------------------------------------
 
 _RFM = (
     "WITH "

@@ -276,7 +276,7 @@ def seed_inventory(
     )
 
 
-# ---- reference statements (DuckDB) -------------------------------------------
+# ---- oracle statements (DuckDB) -------------------------------------------
 
 _STOCK = (
     "WITH "

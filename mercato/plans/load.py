@@ -3,9 +3,10 @@
 Each table is read with its explicit schema, cleaned, checked (NOT NULL,
 value rules, references to already *kept* parents), de-duplicated on its key
 and written. Rejected rows carry their reason and a copy count, so a row
-repeated many times is stored once. Children check their references against the parents as written,
-so a rejected parent rejects its children too. Every rejected row keeps the
-first rule it failed: not_null, check, missing_parent or duplicate_key.
+repeated many times is stored once. Children check their references against
+the parents as written, so a rejected parent rejects its children too. Every
+rejected row keeps the first rule it failed: not_null, check, missing_parent
+or duplicate_key.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ OPTIONAL = {
     "order_reviews": {"review_comment_title", "review_comment_message", "review_answer_timestamp"},
 }
 
+
 def _checks(name: str) -> list[Column]:
     """Value rules of a table; a rule evaluating to NULL passes."""
     rules = {
@@ -49,6 +51,7 @@ def _checks(name: str) -> list[Column]:
     }
     return rules.get(name, list)()
 
+
 # References to parent tables: (child column, parent table, parent column).
 PARENTS = {
     "products": [("product_category_name", "category_translation", "product_category_name")],

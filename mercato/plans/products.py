@@ -134,7 +134,7 @@ def price_freight_sample(
     ).select("order_id", "order_item_id", "price", "freight_value", "category")
 
 
-# ---- reference statements (DuckDB) -------------------------------------------
+# ---- oracle statements (DuckDB) -------------------------------------------
 
 CATEGORY_SALES_SQL = (
     "WITH "

@@ -334,7 +334,7 @@ def share_of_total(df: DataFrame, count_col: str, out: str, places: int) -> Data
     ).drop("__total")
 
 
-# ---- reference statements (DuckDB) -------------------------------------------
+# ---- oracle statements (DuckDB) -------------------------------------------
 
 _ORDER_FULL_CTE = (
     "WITH "

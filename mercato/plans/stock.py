@@ -496,7 +496,7 @@ def place_orders(
     return stored.select("request_id", "seq", "accepted", "reject_reason", "order_id", "new_stock")
 
 
-# ---- reference statements (DuckDB) -------------------------------------------
+# ---- oracle statements (DuckDB) -------------------------------------------
 
 _OPENING = """
 op AS (SELECT DISTINCT ON (lower(trim(product_id))) lower(trim(product_id)) AS product_id,
