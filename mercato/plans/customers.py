@@ -225,3 +225,13 @@ SELECT purchase_frequency, customer_count,
 FROM b
 """
 )
+
+RFM_LABELS_SQL = (
+    _RFM
+    + f"""
+SELECT CASE r_score WHEN 5 THEN 'Champions' WHEN 4 THEN 'Loyal' WHEN 3 THEN 'Potential'
+            WHEN 2 THEN 'At Risk' WHEN 1 THEN 'Lost' END AS segment_label,
+       count(*)::BIGINT AS customer_count, {S.rnd_money('sum(monetary)', 'count(*)')} AS avg_monetary
+FROM s GROUP BY 1
+"""
+)

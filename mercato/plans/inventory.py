@@ -369,3 +369,17 @@ SELECT product_id, 'LOW_STOCK' AS alert_type,
 FROM st WHERE stock_qty <= safety_stock
 """
 )
+
+INVENTORY_HEALTH_SHARES_SQL = (
+    _STOCK
+    + f""",
+g AS (SELECT stock_status, count(*)::BIGINT AS n FROM st GROUP BY 1)
+SELECT stock_status, n AS product_count, {S.rnd('100 * n', '(SELECT sum(n) FROM g)', 1)} AS pct FROM g
+"""
+)
+
+INVENTORY_INIT_LOG_SQL = """
+SELECT product_id, coalesce(stock_qty, 100) AS change_qty, 0 AS old_stock, coalesce(stock_qty, 100) AS new_stock,
+       'INIT' AS change_type, CAST(NULL AS VARCHAR) AS reference_id, last_updated AS created_at
+FROM inventory
+"""

@@ -171,3 +171,15 @@ SELECT i.product_id, pc.category, count(DISTINCT i.order_id)::BIGINT AS order_co
 FROM i JOIN pc USING (product_id) GROUP BY 1, 2 ORDER BY total_revenue DESC, product_id LIMIT 10
 """
 )
+
+CATEGORY_REVENUE_RANKING_SQL = (
+    "WITH "
+    + S.CTES
+    + f"""
+SELECT pc.category AS category_en, count(DISTINCT i.order_id)::BIGINT AS order_count,
+       CAST(sum(i.price) AS DECIMAL(20,2)) AS total_revenue,
+       {S.rnd_money('sum(i.price)', 'count(*)')} AS avg_price
+FROM i JOIN pc USING (product_id) WHERE pc.category IS NOT NULL
+GROUP BY 1 ORDER BY total_revenue DESC, category_en LIMIT 10
+"""
+)

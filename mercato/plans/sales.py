@@ -448,3 +448,29 @@ s AS (SELECT order_status, count(*)::BIGINT AS n FROM o GROUP BY 1)
 SELECT order_status, n AS count, {S.rnd('100 * n', '(SELECT sum(n) FROM s)', 2)} AS pct FROM s
 """
 )
+
+ORDERS_IN_PERIOD_SQL = (
+    "WITH "
+    + S.CTES
+    + """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp FROM o
+WHERE order_status = 'delivered'
+  AND order_purchase_timestamp BETWEEN TIMESTAMP '2024-11-01 00:00:00' AND TIMESTAMP '2024-11-30 23:59:59'
+"""
+)
+
+STATE_MONTHLY_REVENUE_SQL = (
+    "WITH "
+    + S.CTES
+    + """,
+st AS (SELECT upper(trim(customer_state)) AS state FROM c WHERE customer_state IS NOT NULL
+       GROUP BY 1 ORDER BY count(*) DESC, state LIMIT 1),
+ia AS (SELECT ok, sum(price + freight_value) AS amt FROM i GROUP BY ok)
+SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS month, count(*)::BIGINT AS order_count,
+       CAST(sum(ia.amt) AS DECIMAL(20,2)) AS total_revenue
+FROM o JOIN ia ON ia.ok = o.ok JOIN c ON c.ck = o.ck
+WHERE o.order_status = 'delivered' AND upper(trim(c.customer_state)) = (SELECT state FROM st)
+  AND o.order_purchase_timestamp >= TIMESTAMP '2024-01-01' AND o.order_purchase_timestamp < TIMESTAMP '2025-01-01'
+GROUP BY 1
+"""
+)

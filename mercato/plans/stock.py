@@ -541,3 +541,23 @@ SELECT r.review_id, r.order_id, fi.product_id, 'NEGATIVE_REVIEW' AS alert_type,
 FROM r JOIN fi ON fi.ok = r.ok WHERE r.review_score <= 2
 """
 )
+
+# With orders alone the ledger has a closed form: per product the first
+# max(opening, 0) orders in seq order are accepted.
+DEDUCT_STOCK_SQL = (
+    "WITH "
+    + _OPENING
+    + """,
+od AS (SELECT lower(trim(product_id)) AS product_id, seq,
+              row_number() OVER (PARTITION BY lower(trim(product_id)) ORDER BY seq) AS k
+       FROM (SELECT DISTINCT ON (seq) * FROM stock_commands) WHERE upper(trim(kind)) = 'ORDER')
+SELECT od.product_id, od.seq, coalesce(od.k <= op.s0, false) AS accepted,
+       CASE WHEN op.s0 IS NULL THEN NULL WHEN op.s0 <= 0 THEN op.s0 ELSE greatest(op.s0 - (od.k - 1), 0) END::INTEGER
+         AS old_stock,
+       CASE WHEN op.s0 IS NULL THEN NULL WHEN op.s0 <= 0 THEN op.s0 ELSE greatest(op.s0 - od.k, 0) END::INTEGER
+         AS new_stock,
+       CASE WHEN op.s0 IS NULL THEN 'product_not_found' WHEN od.k > op.s0 THEN 'insufficient_stock' END
+         AS reject_reason
+FROM od LEFT JOIN op USING (product_id)
+"""
+)
