@@ -127,11 +127,9 @@ def price_freight_sample(
         (F.col("price") < F.lit(max_price)) & (F.col("freight_value") < F.lit(max_freight))
     )
     draw = F.xxhash64(F.col("order_id"), F.col("order_item_id"), F.lit(seed))
-    return top_k(
-        eligible.withColumn("__draw", draw),
-        n,
-        [F.col("__draw"), F.col("order_id"), F.col("order_item_id")],
-    ).select("order_id", "order_item_id", "price", "freight_value", "category")
+    keyed = eligible.withColumn("__draw", draw)
+    picked = top_k(keyed, n, [F.col("__draw"), F.col("order_id"), F.col("order_item_id")])
+    return picked.select("order_id", "order_item_id", "price", "freight_value", "category")
 
 
 # ---- oracle statements (DuckDB) -------------------------------------------
