@@ -41,7 +41,7 @@ OPTIONAL = {
 }
 
 
-def _checks(name: str) -> list[Column]:
+def _value_rules(name: str) -> list[Column]:
     """Value rules of a table; a rule evaluating to NULL passes."""
     rules = {
         "order_headers": lambda: [F.col("order_status").isin(*C.ORDER_STATUSES)],
@@ -101,7 +101,7 @@ def _first_failure(
     for c in required:
         not_null = not_null | F.col(c).isNull()
     check = F.lit(False)
-    for rule in _checks(name):
+    for rule in _value_rules(name):
         check = check | ~F.coalesce(rule, F.lit(True))
     out = df
     missing = F.lit(False)
