@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.session import new_run_dir
+
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -33,3 +35,14 @@ def document_key(doc_id: str, text: str) -> Column:
     are null or used by several rows neither drop nor multiply rows.
     """
     return F.struct(F.col(doc_id).cast("string").alias("id"), F.xxhash64(F.col(text)).alias("h"), F.length(text).alias("n"))
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """The frame written once to the shared folder and read from there.
+
+    Later steps then neither compute it again nor depend on executors that held
+    it, and Spark knows its size when it picks a join.
+    """
+    path = new_run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
