@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.text import SPACE_CHARS, ascii_lower, document_key, read_table, space_words
-from mercato.session import shared_root
+from mercato.llm.text import SPACE_CHARS, ascii_lower, document_key, read_table, space_words, stored
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -126,8 +125,6 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", r
     and its text. Null texts count as empty; repeated rows each get their row;
     other columns are ignored.
     """
-    spark = docs.sparkSession
-    shared_root(spark)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     plain = lambda kind: lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"), m["value"].alias("value"), context(m["before"]).alias("context"))
     hint = {"email": "@", "phone": "+"}
@@ -143,7 +140,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", r
         return [F.coalesce(x, F.array().cast("array<struct<start:int,kind:int,end:int,value:string,context:string>>")) for x in out]
 
     # The texts are read once; what was found in them is small and is stored.
-    found = rows.select("doc_id", document_key("doc_id", "text").alias("key"), F.concat(*spans(STRICT, True)).alias("base"), F.concat(*spans(LOOSE, False)).alias("loose")).checkpoint()
+    found = stored(rows.select("doc_id", document_key("doc_id", "text").alias("key"), F.concat(*spans(STRICT, True)).alias("base"), F.concat(*spans(LOOSE, False)).alias("loose")), "personal-data")
     free = F.filter("loose", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     found = found.withColumn("loose", free)
     each = lambda column, known: found.select(F.explode(column).alias("m")).select("m.kind", "m.context", "m.value", F.lit(known).alias("known"))
