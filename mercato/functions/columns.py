@@ -109,7 +109,7 @@ def round_ratio(
 
     `num` and `den` are exact values (integers or decimals with the given
     scales). The quotient is formed in integer arithmetic,
-    sign(n) * floor((2|n| 10^p + d) / (2d)), so no intermediate rounding can
+    sign(n / d) * floor((2|n| 10^p + |d|) / (2|d|)), so no intermediate rounding can
     move a value across a rounding boundary. Returns DECIMAL(38, places), NULL
     when den is 0 or NULL.
     """
@@ -121,11 +121,12 @@ def round_ratio(
     elif den_scale > num_scale:
         n = n * F.lit(10 ** (den_scale - num_scale)).cast("decimal(38,0)")
     n = n.cast("decimal(38,0)")
-    d = d.cast("decimal(38,0)")
+    sign = (F.signum(n) * F.signum(d)).cast("decimal(38,0)")
+    d = F.abs(d.cast("decimal(38,0)"))
     scaled = (F.abs(n) * F.lit(2 * 10**places)).cast("decimal(38,0)") + d
     two_d = (d * F.lit(2)).cast("decimal(38,0)")
     q = F.when(d.isNull() | (d == 0), F.lit(None)).otherwise(
-        _integral_divide(scaled, two_d) * F.signum(n).cast("decimal(38,0)")
+        _integral_divide(scaled, two_d) * sign
     )
     return (q.cast("decimal(38,0)") / F.lit(10**places)).cast(f"decimal(38,{places})")
 

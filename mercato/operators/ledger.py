@@ -72,18 +72,12 @@ def commands_from_tables(stock_commands: DataFrame, bulk_restocks: DataFrame | N
     return cmds.unionByName(bulk_entries(bulk_restocks))
 
 
-def bulk_entries(bulk_restocks: DataFrame, max_items: int | None = None) -> DataFrame:
-    """Bulk restock lists exploded to one RESTOCK per non-blank entry.
-
-    Lists have no length limit; `max_items` keeps only the first entries, as
-    the source procedure did with ten.
-    """
+def bulk_entries(bulk_restocks: DataFrame) -> DataFrame:
+    """Bulk restock lists exploded to one RESTOCK per non-blank entry; lists have no length limit."""
     ids = F.filter(
         F.transform(F.split(F.col("product_id_list"), ","), lambda x: F.lower(F.trim(x))),
         lambda x: x != "",
     )
-    if max_items is not None:
-        ids = F.slice(ids, 1, max_items)
     return bulk_restocks.dropDuplicates().select(
         "seq", "ts", "qty", F.posexplode(ids).alias("__pos", "product_id")
     ).select(

@@ -19,21 +19,12 @@ from pyspark.sql import functions as F
 from mercato.session import shared_root
 
 
-# Largest k served by Spark's per-task top-k buffer, which is sized by k.
-TOP_K_LIMIT = 100_000
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
-    """The first k rows by a total order.
+    """The first k rows by a total order, for reports whose k rows fit in one task.
 
-    Small k plans as a per-partition top-k merge; beyond TOP_K_LIMIT rows are
-    ranked by `global_rank` instead, so no task holds a k-sized buffer.
+    Spark merges the first k of each partition; nothing is sorted as a whole.
     """
-    if k <= TOP_K_LIMIT:
-        return df.orderBy(*order).limit(k)
-    return global_rank(df, order, "__topk_rank").filter(F.col("__topk_rank") <= k).orderBy(
-        "__topk_rank"
-    ).drop("__topk_rank")
+    return df.orderBy(*order).limit(k)
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from mercato.sources import sinks
 from mercato.sources.schemas import SALES_TABLES
 from mercato.sources.tables import Marketplace
 
+log = logging.getLogger(__name__)
+
 Job = Callable[[SparkSession, object], DataFrame]
 
 ANALYSIS: list[tuple[str, Job]] = [
@@ -104,7 +107,8 @@ def full_refresh(spark: SparkSession, source, output: str | None = None) -> Data
     for order, (name, step) in enumerate(plan, start=1):
         try:
             written = step()
-        except Exception:  # a failed stage stops the run
+        except Exception:
+            log.exception("Stage %s failed; the run ends there", name)
             break
         stages.append((name, order, written))
     return spark.createDataFrame(stages, "stage string, stage_order int, rows_written bigint")

@@ -14,7 +14,7 @@ from mercato.functions import columns as C
 from mercato.functions import sql_text as S
 from mercato.operators import ledger as L
 from mercato.operators.ranking import global_rank
-from mercato.session import new_run_dir
+from mercato.session import new_run_dir, shared_root
 from mercato.sources import sinks
 from mercato.sources.tables import Marketplace
 
@@ -311,10 +311,10 @@ def restock(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def bulk_restock(spark: SparkSession, source, max_items: int | None = None) -> DataFrame:
+def bulk_restock(spark: SparkSession, source) -> DataFrame:
     """Every listed product restocked by its list's quantity, each repeat again."""
     mk = Marketplace.of(spark, source)
-    entries = L.bulk_entries(mk.table("bulk_restocks"), max_items).filter(F.col("change_qty") > 0)
+    entries = L.bulk_entries(mk.table("bulk_restocks")).filter(F.col("change_qty") > 0)
     added = entries.groupBy("product_id").agg(F.sum(F.col("change_qty").cast("long")).alias("added"))
     opening = L.opening_stock(mk.table("inventory"))
     return added.join(opening, "product_id").select(
@@ -337,6 +337,46 @@ def adjust_inventory(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def _unit_orders(requests: DataFrame) -> DataFrame:
+    """Ledger commands that take one unit per request."""
+    return requests.select(
+        F.col("product_key").alias("product_id"),
+        "seq",
+        F.lit(0).alias("position"),
+        "ts",
+        F.lit("ORDER").alias("kind"),
+        F.lit(-1).alias("change_qty"),
+        F.col("request_id").alias("reference"),
+    )
+
+
+def _competing_requests(valid: DataFrame, inventory: DataFrame) -> DataFrame:
+    """(request_key, seq) of the valid requests that may take stock.
+
+    These are the first of each id and, while all of an id have failed, its next
+    one for another product. Orders only lower stock, so a failed request stays
+    failed when others join, and a retry for the same product fails too.
+    """
+    # Minimum aggregates combine before the shuffle, so retries of one id never gather in a task.
+    tries = valid.groupBy("request_key", "product_key").agg(F.min("seq").alias("seq"))
+    firsts = tries.groupBy("request_key").agg(F.min("seq").alias("seq"), F.count("*").alias("products"))
+    competing = firsts.select("request_key", "seq")
+    if firsts.filter("products > 1").isEmpty():
+        return competing
+    shared_root(valid.sparkSession)
+    competing = competing.checkpoint()
+    while True:
+        led = L.stock_ledger(_unit_orders(valid.join(competing, ["request_key", "seq"], "left_semi")), inventory)
+        failed = (
+            competing.join(led.select("seq", "applied"), "seq").groupBy("request_key")
+            .agg(F.max("seq").alias("last"), F.max("applied").alias("accepted")).filter("NOT accepted")
+        )
+        more = tries.join(failed, "request_key").filter("seq > last").groupBy("request_key").agg(F.min("seq").alias("seq")).checkpoint()
+        if more.isEmpty():
+            return competing
+        competing = competing.unionByName(more).checkpoint()
+
+
 def place_orders(
     spark: SparkSession, source, output: str | None = None, write: bool = True
 ) -> DataFrame:
@@ -344,8 +384,9 @@ def place_orders(
 
     Static checks (customer, seller, amounts, product) need no order. The
     first valid occurrence of each request id then takes stock through the
-    ledger, as an ORDER in seq order; a later occurrence of an accepted
-    request is a duplicate. A rejected request writes nothing.
+    ledger, as an ORDER in seq order; if its product has run out, the next one
+    for another product does. A later occurrence of an accepted request is a
+    duplicate. A rejected request writes nothing.
     """
     mk = Marketplace.of(spark, source)
     req = mk.table("order_requests").dropDuplicates().withColumns(
@@ -382,20 +423,8 @@ def place_orders(
     )
     flagged = flagged.withColumn("static_reason", static_reason)
     valid = flagged.filter(F.col("static_reason").isNull())
-    # The first valid occurrence of a request id: a min aggregate, combined
-    # map-side, so retries of one id never gather in a single task.
-    firsts = valid.groupBy("request_key").agg(F.min("seq").alias("seq"))
-    first_valid = valid.join(firsts, ["request_key", "seq"], "left_semi")
-    as_orders = first_valid.select(
-        F.col("product_key").alias("product_id"),
-        "seq",
-        F.lit(0).alias("position"),
-        "ts",
-        F.lit("ORDER").alias("kind"),
-        F.lit(-1).alias("change_qty"),
-        F.col("request_id").alias("reference"),
-    )
-    led = L.stock_ledger(as_orders, mk.table("inventory")).select(
+    first_valid = valid.join(_competing_requests(valid, mk.table("inventory")), ["request_key", "seq"], "left_semi")
+    led = L.stock_ledger(_unit_orders(first_valid), mk.table("inventory")).select(
         "seq", "applied", "new_stock", "old_stock", "safety_stock", "alert", "reject_reason", "ts", "product_id"
     )
     accepted_ids = first_valid.join(led.filter("applied").select("seq"), "seq").select(

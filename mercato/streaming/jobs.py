@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -88,9 +89,12 @@ def _batch_writer(base: str, parts: dict):
 
 
 def _read_parts(spark: SparkSession, base: str, part: str, schema: str) -> DataFrame:
+    """What the batches wrote; empty if no batch has written yet. Any other failure to read is an error."""
     try:
         return spark.read.schema(schema).parquet(f"{base}/{part}").drop("batch")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

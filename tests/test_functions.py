@@ -15,6 +15,12 @@ def test_round_ratio_is_exact_half_up(spark):
     assert got == [Decimal("0.13"), Decimal("0.33"), Decimal("-0.13"), Decimal("0.01"), Decimal("0.12"), None]
 
 
+def test_round_ratio_with_negative_divisor_and_huge_counts(spark):
+    ratio = lambda n, d: C.round_ratio(F.lit(str(n)).cast("decimal(38,0)"), F.lit(str(d)).cast("decimal(38,0)"), 4)
+    got = spark.range(1).select(ratio(1, -32), ratio(-1, -32), ratio(10**7 * 10**12, 10**9 * 10**9)).first()
+    assert list(got) == [Decimal("-0.0313"), Decimal("0.0313"), Decimal("10.0000")]
+
+
 def test_mean_money_rounds_on_exact_value(spark):
     df = spark.createDataFrame([(Decimal("10.05"), 2)], "s decimal(20,2), n long")
     assert df.select(C.mean_money("s", "n")).first()[0] == Decimal("5.03")

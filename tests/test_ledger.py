@@ -129,6 +129,26 @@ def test_intake_is_all_or_nothing(spark, tmp_path):
     }
 
 
+def test_request_can_be_retried_for_another_product(spark, tmp_path):
+    ask = lambda request, seq, product: {
+        "request_id": request, "seq": seq, "ts": T0, "customer_id": "c1", "product_id": product, "seller_id": "s1", "price": money(5), "freight_value": money(1)
+    }
+    mk = market(
+        spark,
+        customers=[{"customer_id": "c1", "customer_unique_id": "u1"}],
+        sellers=[{"seller_id": "s1"}],
+        products=[{"product_id": p} for p in ("p1", "p2", "p3")],
+        inventory=[{"product_id": "p1", "stock_qty": 0, "safety_stock": 0}, {"product_id": "p2", "stock_qty": 1, "safety_stock": 0}, {"product_id": "p3", "stock_qty": 9, "safety_stock": 0}],
+        order_requests=[
+            ask("r1", 1, "p1"), ask("r1", 2, "p2"), ask("r1", 3, "p3"),
+            # The retry of r1 takes the unit that r2 would have had, so r2 moves on as well.
+            ask("r2", 4, "p2"), ask("r2", 5, "p3"),
+        ],
+    )
+    got = {r.seq: (r.accepted, r.reject_reason) for r in stock.place_orders(spark, mk, output=str(tmp_path)).collect()}
+    assert got == {1: (False, "insufficient_stock"), 2: (True, None), 3: (False, "duplicate_request"), 4: (False, "insufficient_stock"), 5: (True, None)}
+
+
 def test_alerts_close_at_next_applied_restock(spark, data_dir):
     import os
 

@@ -1,6 +1,6 @@
 """Options that reproduce documented behaviour of the original system (rows made up)."""
 
-from mercato.plans import inventory, recommend, stock
+from mercato.plans import inventory, recommend
 
 from builders import T0, market, money
 
@@ -25,17 +25,6 @@ def test_one_way_recommendations_keep_only_larger_partner_ids(spark):
     assert one == {("A", "B")}
 
 
-def test_bulk_lists_can_be_cut_after_ten_entries(spark):
-    ids = [f"p{n:02d}" for n in range(12)]
-    mk = market(
-        spark,
-        inventory=[{"product_id": p, "stock_qty": 1, "safety_stock": 1} for p in ids],
-        bulk_restocks=[{"seq": 1, "ts": T0, "product_id_list": ",".join(ids), "qty": 2}],
-    )
-    assert stock.bulk_restock(spark, mk).count() == 12
-    assert {r.product_id for r in stock.bulk_restock(spark, mk, max_items=10).collect()} == set(ids[:10])
-
-
 def test_delivered_only_turnover_ignores_other_statuses(spark):
     mk = market(
         spark,
