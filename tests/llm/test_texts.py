@@ -107,6 +107,15 @@ def test_lines_that_many_documents_share_are_boilerplate(spark):
     assert {r.kept for r in rows if r.doc_id < 60} == {False} and {r.kept for r in rows if r.doc_id >= 60} == {True}
 
 
+def test_shared_lines_are_boilerplate_however_large_the_host(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    notice = " ".join(f"notice{k}" for k in range(90))
+    texts = [f"{own(i)}\n{notice}" if i < 50 else own(i) for i in range(800)]
+    for n in (100, 800):
+        kept = {r.doc_id for r in line_quality(frame(spark, texts[:n])).where("kept").collect()}
+        assert kept == set(range(50, n))
+
+
 def test_packing_places_every_token_once(spark, tokenizers):
     from tokenizers import Tokenizer
 
