@@ -165,6 +165,15 @@ def test_classifiers_on_held_out_rows(spark):
     assert np.mean([junk[i] == (i % 7 == 1 and i % 3 != 0) for i in held]) > 0.9
 
 
+def test_all_trusted_texts_set_the_limits_of_their_language(spark):
+    texts = [t for t in made_up(150, seed=8) if t and len(t) > 200]
+    docs = frame(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 10 == 0, "rare").otherwise("en"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    rows = with_surprise(docs, labels, max_trusted=8, quantile=1.0, slack=1.0).collect()
+    # Only the few counted texts do not set a limit.
+    assert sum(r.surprise > r.limit for r in rows) <= 8 and len({r.limit for r in rows}) == 2
+
+
 def test_empty_tables_and_no_labels(spark, tokenizers):
     docs, labels = frame(spark, made_up(3)), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     none = docs.where("false")
