@@ -38,22 +38,28 @@ LOOSE = {
 
 SPAN = "struct<start:int,end:int,value:string,before:string>"
 MARK = "\u0001"
+#: Stands for the words that are missing before the start of a text.
+START = "_start_"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, kind: str) -> Column:
     """The pattern's leftmost matches as structs of start, end, value and the 80 characters before.
 
+    Before a match, earlier ones read as one word that names their kind, so
+    the second item of a list has words before it that other lists share.
+
     The text is split at marks set around each match; positions are sums of the
     pieces' lengths, in characters.
     """
     pieces = F.split(F.regexp_replace(F.translate(text, MARK, "\u0002"), f"(?:{pattern})", f"{MARK}$0{MARK}"), MARK)
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("inside"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit(f"{START} {START} ").alias("before"), F.lit(False).alias("inside"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
     def step(a: Column, piece: Column) -> Column:
         end = a["at"] + F.length(piece)
         span = F.struct(a["at"].alias("start"), end.alias("end"), piece.alias("value"), a["before"].alias("before"))
+        read = F.when(a["inside"], F.lit(f" _{kind}_ ")).otherwise(F.right(piece, F.lit(80)))
         return F.struct(
-            end.alias("at"), F.right(piece, F.lit(80)).alias("before"), (~a["inside"]).alias("inside"), F.when(a["inside"], F.array_append(a["found"], span)).otherwise(a["found"]).alias("found")
+            end.alias("at"), F.right(F.concat(a["before"], read), F.lit(80)).alias("before"), (~a["inside"]).alias("inside"), F.when(a["inside"], F.array_append(a["found"], span)).otherwise(a["found"]).alias("found")
         )
 
     return F.when(F.size(pieces) > 1, F.aggregate(pieces, begin, step, lambda a: a["found"])).otherwise(begin["found"])
@@ -87,9 +93,10 @@ def is_valid(kind: str):
 
 
 def context(before: Column) -> Column:
-    """The last two words before a match in lower case without outer punctuation; empty if there are fewer."""
-    words = F.slice(F.reverse(space_words(ascii_lower(before))), 1, 2)
-    return F.when(F.size(words) == 2, F.regexp_replace(F.concat_ws(" ", words[1], words[0]), "[^\\w ]+", "")).otherwise("")
+    """The last two words before a match in lower case without punctuation; one or none if the rest is blank."""
+    words = F.reverse(space_words(ascii_lower(before)))
+    word = lambda i: F.coalesce(F.get(words, F.lit(i)), F.lit(""))
+    return F.regexp_replace(F.concat(word(1), F.lit(" "), word(0)), "[^\\w ]+", "")
 
 
 def scored_values(edges: DataFrame, rounds: int, min_known: int) -> DataFrame:
@@ -132,7 +139,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", r
     def spans(forms: dict, check: bool) -> list[Column]:
         out = []
         for number, kind in enumerate(KINDS):
-            found = matches(F.col("text"), forms[kind])
+            found = matches(F.col("text"), forms[kind], kind)
             if check:
                 found = F.filter(found, is_valid(kind))
             found = F.transform(found, plain(number))
@@ -144,7 +151,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", r
     free = F.filter("loose", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     found = found.withColumn("loose", free)
     each = lambda column, known: found.select(F.explode(column).alias("m")).select("m.kind", "m.context", "m.value", F.lit(known).alias("known"))
-    edges = each("base", 1).unionByName(each("loose", 0)).where("context <> ''").groupBy("kind", "context", "value").agg(F.max("known").alias("known"))
+    edges = each("base", 1).unionByName(each("loose", 0)).groupBy("kind", "context", "value").agg(F.max("known").alias("known"))
     trusted = scored_values(edges, rounds, min_known).where(F.col("score") >= min_score).select("kind", "value")
     added = (
         found.select("key", F.explode(F.array_distinct("loose")).alias("m")).select("key", "m.*").distinct()

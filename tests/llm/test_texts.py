@@ -66,6 +66,14 @@ def test_words_before_known_data_reveal_more(spark):
     assert {r.text for r in masked.where("doc_id in (0, 30, 31)").collect()} == {"please dial <PHONE> soon", texts[31]}
 
 
+def test_later_items_of_a_list_and_starts_of_texts_have_words_before_them(spark):
+    """The numbers are made up."""
+    texts = [f"please dial +1 555 010 {1000 + i} or +1 555 010 {3000 + i} soon" for i in range(30)] + [f"Tel +1 555 010 {5000 + i}" for i in range(30)]
+    texts += ["please dial 555 010 2222 or 555 010 3333", "Tel 555 010 4444", "she has Tel 555 010 6666"]
+    masked = {r.doc_id: r.text for r in mask_personal_data(frame(spark, texts)).collect()}
+    assert [masked[i] for i in (60, 61, 62)] == ["please dial <PHONE> or <PHONE>", "Tel <PHONE>", texts[62]]
+
+
 def test_fingerprints_and_edited_texts(spark):
     texts = made_up(15)
     rows = {r.doc_id: r for r in edited_fingerprints(frame(spark, texts)).collect()}
