@@ -1,10 +1,11 @@
 """Find licence notices in documents by set similarity with notice templates.
 
-Every line of a text is a block. A block carries a template's licence when it
-holds at least a given share of the template's distinct words. The join is
-exact and never compares all blocks with all templates: words are ordered from
-rare to frequent over the whole corpus, and a block that reaches the threshold
-must share one of the template's few rarest words.
+A text carries a template's licence where at least a given share of the
+template's distinct words stand close together, however the lines are broken.
+The join is exact and never compares all places with all templates: words are
+ordered from rare to frequent over the whole corpus, and a stretch that reaches
+the threshold must hold one of the template's few rarest words, so only the
+surroundings of those are looked at.
 """
 
 from __future__ import annotations
@@ -72,37 +73,50 @@ def order_words(docs: DataFrame, text: str, words: list[str]) -> list[str]:
 
 
 def template_matches(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.9, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every (document key, line, label, share) where a line holds at least `threshold` of a template's distinct words.
+    """Every (document key, word, label, share) where at least `threshold` of a template's distinct words stand around a word.
 
-    Lines are numbered from 0. A line that matches several templates carries
-    the one with most words in common (then the first by label), as short
-    notices are parts of longer ones. Null and blank texts match nothing.
+    They may lie as many words before or after it as the template is long.
+    Words are numbered from 0. Where matches use the same word, the one with
+    most words in common, less those in between, has it, as short notices are
+    parts of longer ones. Null and blank texts match nothing.
     """
-    split = [(label, sorted(set(words.split()))) for label, words in templates]
-    order = order_words(docs, text, sorted({w for _, words in split for w in words}))
-    place = {w: i for i, w in enumerate(order)}
+    split = [(label, len(words.split()), sorted(set(words.split()))) for label, words in templates]
+    place = {w: i for i, w in enumerate(order_words(docs, text, sorted({w for *_, words in split for w in words})))}
     signatures = []
-    for number, (label, words) in enumerate(split):
+    for label, reach, words in split:
         need = math.ceil(threshold * len(words) - 1e-9)
         ranked = sorted(words, key=place.get)
-        # A block with `need` of the words misses at most the rest, so it holds one of the first len - need + 1.
-        signatures += [(w, at, number, label, ranked, need) for at, w in enumerate(ranked[: len(ranked) - need + 1])]
-    spark = docs.sparkSession
-    prefixes = spark.createDataFrame(signatures, "word string, template_at int, template int, label string, ranked array<string>, need int")
-    shortest = min(x[-1] for x in signatures)
-    lines = docs.select(document_key(doc_id, text).alias("key"), F.posexplode(F.split(ascii_lower(F.col(text)), "\n")).alias("line", "block"))
-    blocks = lines.select("key", "line", F.array_intersect(F.array(*map(F.lit, order)), F.split("block", BREAKS)).alias("held")).where(F.size("held") >= shortest)
-    # An upper bound of the overlap from where the shared word stands in both ordered sets.
-    bound = F.least("at", "template_at") + 1 + F.least(F.size("held") - F.col("at") - 1, F.size("ranked") - F.col("template_at") - 1)
-    return (
-        blocks.select("key", "line", "held", F.posexplode("held").alias("at", "word"))
+        # A stretch with `need` of the words misses at most the rest, so it holds one of the first len - need + 1.
+        signatures += [(w, label, reach, ranked, need) for w in ranked[: len(ranked) - need + 1]]
+    prefixes = docs.sparkSession.createDataFrame(signatures, "word string, label string, reach int, ranked array<string>, need int")
+    rare, farthest = sorted({x[0] for x in signatures}), max(x[2] for x in signatures)
+
+    def surroundings(at: Column) -> Column:
+        before = F.slice("words", F.greatest(at - farthest, F.lit(0)) + 1, F.least(at, F.lit(farthest)))
+        return F.struct(at.alias("at"), F.get("words", at).alias("word"), F.reverse(before).alias("before"), F.slice("words", at + 1, F.lit(farthest + 1)).alias("after"))
+
+    def nearest(word: Column) -> Column:
+        """How far the word's nearest place is, negative before; null if out of reach."""
+        ahead, back = F.array_position("after", word) - 1, F.array_position("before", word)
+        ahead, back = F.when(ahead.between(0, F.col("reach")), ahead), F.when(back.between(1, F.col("reach")), back)
+        return F.when(back.isNull() | (ahead <= back), ahead).otherwise(-back)
+
+    words = docs.select(document_key(doc_id, text).alias("key"), F.split(F.trim(plain_words(F.col(text))), " ").alias("words"))
+    hits = words.withColumn("hits", F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), i)))).where(F.size("hits") > 0)
+    found = (
+        hits.select("key", F.explode(F.transform("hits", surroundings)).alias("hit")).select("key", "hit.*")
         .join(F.broadcast(prefixes), "word")
-        .where((F.size("held") >= F.col("need")) & (bound >= F.col("need")))
-        .withColumn("overlap", F.size(F.array_intersect("held", "ranked")))
-        .where(F.col("overlap") >= F.col("need"))
-        .groupBy("key", "line")
-        .agg(F.min(F.struct((-F.col("overlap")).alias("o"), "label", (F.col("overlap") / F.size("ranked")).alias("share"))).alias("best"))
-        .select("key", "line", "best.label", "best.share")
+        .withColumn("places", F.array_compact(F.transform("ranked", nearest)))
+        .where(F.size("places") >= F.col("need"))
+    )
+    between = F.array_max("places") - F.array_min("places") + 1 - F.size("places")
+    match = F.struct((between - F.size("places")).alias("o"), "label", (F.size("places") / F.size("ranked")).alias("share"))
+    return (
+        found.withColumn("match", match).select("key", "at", "match", F.explode("places").alias("place"))
+        .groupBy("key", (F.col("at") + F.col("place")).alias("word"))
+        .agg(F.min("match").alias("best"), F.collect_set(F.when(F.col("place") == 0, F.col("match.label"))).alias("own"))
+        .where(F.array_contains("own", F.col("best.label")))
+        .select("key", "word", "best.label", "best.share")
     )
 
 
@@ -111,7 +125,7 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ph
 
     Words are runs of digits, letters and non-ASCII characters after A-Z are
     lower-cased. `n_base`, `first_word`, `last_word` and `base_labels` tell of
-    the phrases; `labels` adds those of the templates that a line matches.
+    the phrases; `labels` adds those of the templates found in the text.
     `score` is 1 for documents with a phrase, otherwise the largest share of a
     matched template, or 0. Null texts count as empty; repeated rows each get
     their row; other columns are ignored.

@@ -10,7 +10,7 @@ from corpus import frame, made_up, words
 from pyspark.sql import functions as F
 
 from mercato.llm.fingerprints import edited_fingerprints
-from mercato.llm.license_scan import license_scan
+from mercato.llm.license_scan import TEMPLATES, license_scan
 from mercato.llm.line_quality import line_quality
 from mercato.llm.packing import pack_documents, solve_patterns
 from mercato.llm.personal_data import mask_personal_data, personal_data
@@ -96,6 +96,16 @@ def test_licenses(spark):
     assert rows[2].labels == "cc-by" and rows[2].score == 1 and rows[3].score == 0
 
 
+def test_license_notices_across_lines_and_side_by_side(spark):
+    notice = dict(TEMPLATES)["bsd"].split()
+    wrapped = "\n".join("# " + " ".join(notice[i : i + 7]) for i in range(0, len(notice), 7))
+    scattered = " ".join(f"{w} {'other ' * 60}" for w in notice)
+    both = "Text licensed under CC BY-SA 4.0\nCode licensed under CC BY 4.0"
+    texts = [f"some code\n{wrapped}\nmore code", scattered, both, "Licensed under CC\nBY-NC 4.0"]
+    rows = {r.doc_id: r.labels for r in license_scan(frame(spark, texts)).collect()}
+    assert rows == {0: "bsd", 1: "", 2: "cc-by,cc-by-sa", 3: "cc-by-nc"}
+
+
 def test_line_quality_counts(spark):
     texts = made_up(15) + ["a b c a b c a b c", "x # y\nx # y\n\n|"]
     for r in line_quality(frame(spark, texts)).collect():
