@@ -3,7 +3,8 @@
 A shingle's hash is kept when it lies below a threshold that is the same for
 every document. The fingerprint therefore grows with its text, two of them
 merge by union, and the share of a small document that lies within a very long
-one can be read off the hashes they have in common.
+one can be read off the hashes they have in common. Where a fingerprint has too
+few hashes for that, all shingles of both texts are compared.
 """
 
 from __future__ import annotations
@@ -11,14 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.text import ascii_lower, document_key, read_table, space_words
+from mercato.llm.text import ascii_lower, document_key, read_table, space_words, stored
 
 HASH_BITS = 48
+#: Fingerprints with fewer hashes are too small to compare.
+ENOUGH = 8
 
 
 def with_sketch(rows: DataFrame, text: str, sketch: str, width: int = 5, fraction: float = 0.125) -> DataFrame:
     """Add array column `sketch`: the sorted distinct shingle hashes below `fraction` of the hash range.
 
+    Column `<sketch>_all` has the hashes of all shingles in their order.
+
     A shingle is `width` words in ASCII lower case; a shorter text is one
     shingle. When no hash is low enough the smallest one is kept, so only
     texts without words have an empty sketch.
@@ -34,7 +39,8 @@ def with_sketch(rows: DataFrame, text: str, sketch: str, width: int = 5, fractio
         .withColumn("_h", F.expr(shingles))
         .withColumn("_low", low)
         .withColumn(sketch, F.when((F.size("_low") > 0) | (F.size("_h") == 0), F.array_sort(F.array_distinct("_low"))).otherwise(F.array(F.array_min("_h"))))
-        .drop("_w", "_h", "_low")
+        .withColumnRenamed("_h", f"{sketch}_all")
+        .drop("_w", "_low")
     )
 
 
@@ -43,8 +49,8 @@ def as_text(sketch: str) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), HASH_BITS // 4, "0")), "")
 
 
-def containment(a: str, b: str) -> Column:
-    """Share of the smaller sketch that the larger one holds; 1 for two empty ones, 0 if one is empty."""
+def containment(a: str | Column, b: str | Column) -> Column:
+    """Share of the smaller set of hashes that the larger one holds; 1 for two empty ones, 0 if one is empty."""
     smaller = F.least(F.size(a), F.size(b))
     return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
 
@@ -78,30 +84,45 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     replaced by as many from the start of the next document by descending id,
     or all it has. `near_edited` and `near_next` are the containment of the
     document's fingerprint with those of its edited text and of the next
-    document. Null texts count as empty, null ids come last, repeated rows are
+    document, or of all shingles where a fingerprint is small. Null texts count as empty, null ids come last, repeated rows are
     one document in the order and each get their row; ids are whole numbers;
     other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("key", document_key("doc_id", "text"))
-    wanted = next_keys(rows).select(F.col("next").alias("key"), F.col("key").alias("into"))
-    # Both joins read the same (key, text) rows, so the texts are shuffled once.
     texts = rows.select("key", "text")
     sketch = lambda df, column, name: with_sketch(df, column, name, width, fraction)
+    small = lambda name: F.size(name) < ENOUGH
+    # `few` has all hashes of texts with a small sketch, and is null for others.
+    few = F.when(small("sketch"), F.array_distinct("sketch_all")).alias("few")
+    known = stored(sketch(texts, "text", "sketch").select("key", "sketch", few).dropDuplicates(["key"]), "fingerprints")
+    of_next = known.select(F.col("key").alias("next"), F.col("sketch").alias("next_sketch"), F.col("few").alias("next_few"))
+    wanted = next_keys(rows).join(known, "key").join(of_next, "next").select(F.col("next").alias("key"), F.col("key").alias("into"), "sketch", "few", "next_sketch", "next_few")
+    # All hashes of a larger text are made again only where the other one is small: here those of
+    # the next document, below those of the document. Both joins read the same (key, text) rows, so the texts are shuffled once.
+    larger = texts.join(wanted, "key").withColumn("compared", F.when(F.col("few").isNotNull() & F.col("next_few").isNull(), F.col("text")).otherwise(""))
+    near_next = (
+        F.when(F.col("few").isNotNull(), containment("few", F.coalesce("next_few", F.array_distinct("larger_all"))))
+        .when(F.col("next_few").isNull(), containment("sketch", "next_sketch"))
+    )
     tails = (
-        sketch(texts.join(wanted, "key"), "text", "next_sketch")
-        .select(F.col("into").alias("key"), F.expr("substring(text, 1, int(into.n div 3))").alias("tail"), "next_sketch")
+        sketch(larger, "compared", "larger")
+        .select(F.col("into").alias("key"), F.expr("substring(text, 1, int(into.n div 3))").alias("tail"), "sketch", "few", "next_few", near_next.alias("near_next"))
         .dropDuplicates(["key"])
     )
     both = texts.join(tails, "key").withColumn("edited", F.expr("concat(substring(text, 1, key.n - int(key.n div 3)), tail)"))
-    return sketch(sketch(both, "text", "sketch"), "edited", "edited_sketch").select(
+    both = sketch(both, "edited", "edited_sketch")
+    compared = F.when(F.col("few").isNull() & (F.col("next_few").isNotNull() | small("edited_sketch")), F.col("text")).otherwise("")
+    both = sketch(both.withColumn("compared", compared), "compared", "larger").withColumn("all", F.coalesce("few", F.array_distinct("larger_all")))
+    exact = F.col("few").isNotNull() | small("edited_sketch")
+    return both.select(
         F.col("key.id").cast("long").alias("doc_id"),
         F.col("key.n").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text("sketch").alias("fingerprint"),
         as_text("edited_sketch").alias("edited_fingerprint"),
-        containment("sketch", "edited_sketch").alias("near_edited"),
-        containment("sketch", "next_sketch").alias("near_next"),
+        F.when(exact, containment("all", F.array_distinct("edited_sketch_all"))).otherwise(containment("sketch", "edited_sketch")).alias("near_edited"),
+        F.coalesce("near_next", containment("all", "next_few")).alias("near_next"),
     )
 
 

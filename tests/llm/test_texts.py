@@ -87,6 +87,20 @@ def test_fingerprints_and_edited_texts(spark):
     assert rows[0].fingerprint == rows[1].fingerprint
 
 
+def test_short_texts_are_compared_by_all_shingles(spark):
+    long = [" ".join(f"w{i}x{k}" for k in range(400)) for i in range(12)]
+    short = [" ".join(t.split()[:11]) for t in long]
+    texts = [t for pair in zip(long, short) for t in pair] + [t for pair in zip(short, long) for t in pair]
+    shingles = lambda t: {tuple(words(t)[i : i + 5]) for i in range(len(words(t)) - 4)}
+    share = lambda a, b: len(a & b) / min(len(a), len(b))
+    for r in edited_fingerprints(frame(spark, texts)).collect():
+        text, after = texts[r.doc_id], texts[r.doc_id - 1]
+        cut = len(text) // 3
+        assert r.near_next == share(shingles(text), shingles(after))
+        if len(text) < 100:
+            assert r.near_edited == share(shingles(text), shingles(text[: len(text) - cut] + after[:cut]))
+
+
 def test_licenses(spark):
     texts = ["Released under the MIT License.", "the mit license mit license, General-Public license", "Licensed under CC BY 4.0", "mit licenses", None, "éMIT license"]
     rows = {r.doc_id: r for r in license_scan(frame(spark, texts)).collect()}
