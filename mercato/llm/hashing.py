@@ -34,24 +34,27 @@ def _power(sign: str, n: int) -> np.ndarray:
     return _powers[sign][:n]
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the white-space separated words of all texts in order, A-Z taken as a-z, and each text's word count."""
+def word_hashes(texts: list[str], breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, A-Z taken as a-z, and each text's word count.
+
+    `breaks` tells of each byte (of the lower-case text) whether it separates words; by default white space does.
+    """
     hashes, counts, part, size = [], [], [], 0
     for text in texts:
         raw = (text or "").encode("utf-8", "surrogatepass")
         if part and size + len(raw) > CHUNK:
-            _hash_part(part, hashes, counts)
+            _hash_part(part, hashes, counts, breaks)
             part, size = [], 0
         part.append(raw)
         size += len(raw) + 1
     if part:
-        _hash_part(part, hashes, counts)
+        _hash_part(part, hashes, counts, breaks)
     return np.concatenate(hashes or [np.empty(0, _U)]), np.concatenate(counts or [np.empty(0, np.int64)])
 
 
-def _hash_part(part: list[bytes], hashes: list, counts: list) -> None:
+def _hash_part(part: list[bytes], hashes: list, counts: list, breaks: np.ndarray) -> None:
     data = _LOWER[np.frombuffer(b" ".join(part) + b" ", np.uint8)]
-    blank = _SPACE[data]
+    blank = breaks[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], blank)).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     with np.errstate(over="ignore"):

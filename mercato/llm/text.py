@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def default_tokenizer(name: str) -> str:
+    """The path of a vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z in lower case and every other character unchanged."""
     return F.translate(text, UPPER, UPPER.lower())
@@ -46,3 +55,14 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(frame.sparkSession, job)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def in_slices(batches: Iterator[pd.DataFrame], text: str = "text", chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """The rows of the batches in slices of about `chars` characters of text, so that what is made of a slice fits in memory.
+
+    A text is never cut; one longer than that is a slice of its own.
+    """
+    for batch in batches:
+        ends = batch[text].str.len().fillna(0).cumsum()
+        for _, part in batch.groupby((ends // chars).to_numpy(), sort=False):
+            yield part
