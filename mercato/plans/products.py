@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
 from mercato.functions import sql_text as S
-from mercato.operators.ranking import top_k
+from mercato.operators.ranking import global_rank, top_k
 from mercato.sources.tables import Marketplace
 
 
@@ -106,9 +106,10 @@ def price_freight_sample(
     """A uniform random sample of n eligible items, for a price/freight scatter.
 
     Every eligible row gets a pseudo-random key from a hash of its key and the
-    seed, and the n smallest keys are kept: an exact-size uniform sample that a
-    rerun reproduces, planned as a distributed top-n. The default categories
-    are the six with the most item rows (ties by name).
+    seed, and the rows with the n smallest keys are kept: an exact-size uniform
+    sample that a rerun reproduces. Rows are ranked over all tasks, so n may be
+    as large as the table. The default categories are the six with the most
+    item rows (ties by name).
     """
     mk = Marketplace.of(spark, source)
     items = mk.table("order_items").dropDuplicates()
@@ -123,13 +124,13 @@ def price_freight_sample(
         ).select("category")
     else:
         chosen = spark.createDataFrame([(c,) for c in categories], "category string")
-    eligible = items.join(F.broadcast(chosen), "category").filter(
+    eligible = items.join(chosen, "category").filter(
         (F.col("price") < F.lit(max_price)) & (F.col("freight_value") < F.lit(max_freight))
     )
     draw = F.xxhash64(F.col("order_id"), F.col("order_item_id"), F.lit(seed))
     keyed = eligible.withColumn("__draw", draw)
-    picked = top_k(keyed, n, [F.col("__draw"), F.col("order_id"), F.col("order_item_id")])
-    return picked.select("order_id", "order_item_id", "price", "freight_value", "category")
+    ranked = global_rank(keyed, [F.col("__draw"), F.col("order_id"), F.col("order_item_id")], "__rank")
+    return ranked.filter(F.col("__rank") <= n).select("order_id", "order_item_id", "price", "freight_value", "category")
 
 
 # ---- oracle statements (DuckDB) -------------------------------------------

@@ -29,13 +29,12 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "mer
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, stream checkpoints and job output.
 
-    Read from `spark.checkpoint.dir`; only when the session has none is a
-    folder under the warehouse set, as happens in local tests.
+    Read from `spark.checkpoint.dir`; only when the session has none, as happens
+    in local runs, it is a folder under the warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
