@@ -33,21 +33,25 @@ SURE_CUT = regex.compile(r"(?<=\S)(?=\s)")
 
 
 class BytePairs:
-    """Encoder and decoder for a vocabulary file of the tokenizers library."""
+    """Encoder and decoder for a vocabulary file of the tokenizers library.
 
-    def __init__(self, path: str):
+    Unless `special`, names of special tokens in a text are ordinary text.
+    """
+
+    def __init__(self, path: str, special: bool = True):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         # In the file, bytes that are no printable characters are written as the characters from 256 on.
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self.encoding = tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
-        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        names = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in names}
+        names = names if special else {}
+        self.encoding = tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=names)
+        self.special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; the names of special tokens in it are these tokens."""
+        """Ids of a text."""
         return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
 
     def merge(self, data: bytes) -> np.ndarray:
@@ -105,6 +109,22 @@ class BytePairs:
                 yield -1, segment[at:]
 
 
+    def assemble(self, stretches: np.ndarray, ids: list[np.ndarray]) -> np.ndarray:
+        """Ids of a text from those of its parts, in the order of `cut`."""
+        starts = np.flatnonzero((stretches < 0) | (np.diff(stretches, prepend=-2) != 0)).tolist()
+        return np.concatenate([self.join_all(ids[a:b]) for a, b in zip(starts, [*starts[1:], len(ids)])])
+
+    def encode_part(self, stretch: int, part: str) -> np.ndarray:
+        return self.encode(part) if stretch < 0 else self.merge(part.encode())
+
+    def encode_whole(self, text: str, size: int = 20_000) -> np.ndarray:
+        """Ids of a text of any length, all in this task."""
+        if len(text) <= size:
+            return self.encode(text)
+        stretches, parts = zip(*self.cut(text, size))
+        return self.assemble(np.array(stretches), list(map(self.encode_part, stretches, parts)))
+
+
 def halves(text: str, size: int) -> Iterator[str]:
     """The text cut in two again and again until no part is longer than `size`."""
     if len(text) <= size:
@@ -115,8 +135,8 @@ def halves(text: str, size: int) -> Iterator[str]:
 
 
 @lru_cache(maxsize=2)
-def load_vocabulary(path: str) -> BytePairs:
-    return BytePairs(path)
+def load_vocabulary(path: str, special: bool = True) -> BytePairs:
+    return BytePairs(path, special)
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", part_chars: int = 20_000) -> DataFrame:
@@ -149,17 +169,13 @@ def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
     def encode_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = load_vocabulary(vocabulary)
         for part in in_slices(batches):
-            ids = [own.encode(x) if s < 0 else own.merge(x.encode()) for s, x in zip(part["stretch"], part["text"])]
-            yield part.drop(columns="text").assign(ids=[x.tobytes() for x in ids])
+            yield part.drop(columns="text").assign(ids=[own.encode_part(s, x).tobytes() for s, x in zip(part["stretch"], part["text"])])
 
     def assemble(parts: pd.DataFrame) -> pd.DataFrame:
         """A text's parts, which together are about as large as the text itself."""
         own, parts = load_vocabulary(vocabulary), parts.sort_values("number").drop_duplicates("number")
-        ids = [np.frombuffer(x, "<u4") for x in parts["ids"]]
-        stretch = parts["stretch"].to_numpy()
-        starts = np.flatnonzero((stretch < 0) | (np.diff(stretch, prepend=-2) != 0)).tolist()
-        whole = [own.join_all(ids[a:b]) for a, b in zip(starts, [*starts[1:], len(ids)])]
-        return pd.DataFrame({"key": [parts["key"].iloc[0]], "ids": [np.concatenate(whole).tobytes()]})
+        ids = own.assemble(parts["stretch"].to_numpy(), [np.frombuffer(x, "<u4") for x in parts["ids"]])
+        return pd.DataFrame({"key": [parts["key"].iloc[0]], "ids": [ids.tobytes()]})
 
     key = "key struct<id:string,h:bigint,n:int>"
     long = rows.where(is_long).withColumn("key", document_key("doc_id", "text"))

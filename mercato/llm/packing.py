@@ -10,36 +10,22 @@ corpus; its patterns are then dealt out to the ranked rests by Spark.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.text import read_table, stored
+from mercato.llm.byte_pairs import load_vocabulary
+from mercato.llm.text import default_tokenizer, in_slices, read_table, stored
 from mercato.session import ship_python_code
 
-#: How a byte-level BPE vocabulary splits text before merging.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
 
 
-@lru_cache(maxsize=2)
-def load_ranks(path: str):
-    """The byte-level BPE encoding of a file that lists tokens in base 64 with their ranks."""
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-
-
-def cut_documents(batches: Iterator[pd.DataFrame], ranks: str, length: int, grain: int) -> Iterator[pd.DataFrame]:
+def cut_documents(batches: Iterator[pd.DataFrame], vocabulary: str, length: int, grain: int) -> Iterator[pd.DataFrame]:
     """Rows for the pieces of each document.
 
     `part` and `number` tell a partition's pieces apart; rests have a length
@@ -47,12 +33,12 @@ def cut_documents(batches: Iterator[pd.DataFrame], ranks: str, length: int, grai
     """
     from pyspark import TaskContext
 
-    encode, part = load_ranks(ranks).encode_ordinary, TaskContext.get().partitionId()
+    encode, part = load_vocabulary(vocabulary, special=False).encode_whole, TaskContext.get().partitionId()
     used = np.zeros(length // grain + 2, np.int64)
-    for batch in batches:
+    for batch in in_slices(batches):
         out = []
         for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-            ids = np.array(encode(text) + [END_ID], "<u4")
+            ids = np.append(encode(text), np.array([END_ID], "<u4"))
             for start in range(0, len(ids), length):
                 piece = ids[start : start + length]
                 group = -(-len(piece) // grain) if len(piece) < length else 0
@@ -144,11 +130,11 @@ def deal_out(patterns: list[tuple[np.ndarray, int]]) -> dict[int, tuple[np.ndarr
     return {size: tuple(np.array(x, np.int64) for x in zip(*r)) for size, r in runs.items()}
 
 
-def pack_documents(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text", length: int = 1024, grain: int = 8) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", length: int = 1024, grain: int = 8) -> DataFrame:
     """Cut and pack all documents; one row per piece.
 
-    `ranks` is the path of a byte-level BPE vocabulary that every executor can
-    read. A document's tokens are those of its text and one `END_ID`. Returns
+    `vocabulary` is the path of a file of the tokenizers library with a byte-level
+    BPE vocabulary, which every executor can read. A document's tokens are those of its text and one `END_ID`. Returns
     doc_id, start (tokens of the document before the piece), length, ids_crc32
     (of its ids as little-endian 32-bit numbers), doc_tokens, sequence_id and
     offset, gapless from 0 in every sequence. Lengths are classed in steps of
@@ -161,7 +147,7 @@ def pack_documents(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: st
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, part int, bin int, number long"
-    pieces = stored(rows.mapInPandas(lambda it: cut_documents(it, ranks, length, grain), schema), "pieces")
+    pieces = stored(rows.mapInPandas(lambda it: cut_documents(it, vocabulary, length, grain), schema), "pieces")
 
     counts = pieces.where("bin > 0").groupBy("bin", "part").count()
     before = Window.partitionBy("bin").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -190,4 +176,4 @@ def pack_documents(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: st
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents of the corpus packed into sequences of 1024 tokens; the vocabulary lies in TOKENIZER_DIR."""
-    return pack_documents(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(read_table(spark, sf_dir, "documents"), default_tokenizer("byte_bpe_50k.json"))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.text import read_table
+from mercato.llm.text import in_slices, read_table
 from mercato.session import ship_python_code
 
 BLANK = "▁"
@@ -61,7 +61,7 @@ class PieceEncoder:
 
     def border(self, left: str, right: str) -> bool:
         """Whether merging leaves a border between two pieces that follow each other."""
-        if len(self.borders) > 2_000_000:
+        if len(self.borders) > 200_000:
             self.borders.clear()
         self.borders[left, right] = found = self.merge(left + right) == (left, right)
         return found
@@ -127,7 +127,7 @@ def with_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str =
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = load_encoder(model)
-        for batch in batches:
+        for batch in in_slices(batches, chars=1_000_000):
             texts = batch["text"].tolist()
             ids = encoder.encode(texts)
             restored = [encoder.decode(x) == text.replace(BLANK, " ") for x, text in zip(ids, texts)]

@@ -152,10 +152,10 @@ def test_packing_places_every_token_once(spark, tokenizers):
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
-    texts = made_up(40) + ["long " * 3000, "  a\n\n b '  ", "<|endoftext|>"]
+    texts = made_up(40) + ["long " * 3000, "  a\n\n b '  ", "<|endoftext|>", " " * 1_000_000 + "a"]
     encoder.encode_special_tokens = True
     ids = [np.array(encoder.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for t in texts]
-    pieces = pack_documents(frame(spark, texts), f"{tokenizers}/byte_bpe_50k.tiktoken").toPandas()
+    pieces = pack_documents(frame(spark, texts), f"{tokenizers}/byte_bpe_50k.json").toPandas()
     for doc, own in pieces.sort_values("start").groupby("doc_id"):
         assert own["start"].tolist() == np.cumsum([0, *own["length"]])[:-1].tolist() and own["length"].sum() == len(ids[doc])
         assert all(zlib.crc32(ids[doc][a : a + n].tobytes()) == c for a, n, c in zip(own["start"], own["length"], own["ids_crc32"]))
@@ -211,4 +211,4 @@ def test_empty_tables_and_no_labels(spark, tokenizers):
     none = docs.where("false")
     assert with_toxicity(docs, labels).count() == with_surprise(docs, labels).count() == docs.count()
     assert with_toxicity(none, labels).count() == line_quality(none).count() == license_scan(none).count() == personal_data(none).count() == 0
-    assert edited_fingerprints(none).count() == pack_documents(none, f"{tokenizers}/byte_bpe_50k.tiktoken").count() == 0
+    assert edited_fingerprints(none).count() == pack_documents(none, f"{tokenizers}/byte_bpe_50k.json").count() == 0
