@@ -8,15 +8,13 @@ returns the packed pieces.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.jaccard_join import without_near_copies
 from mercato.llm.packing import pack_documents
 from mercato.llm.personal_data import mask_personal_data
-from mercato.llm.text import read_table
+from mercato.llm.text import default_tokenizer, read_table
 from mercato.llm.text_quality import without_junk
 from mercato.llm.toxicity import without_toxic
 from mercato.session import new_run_dir
@@ -44,7 +42,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in sequences of at most 1024; the vocabulary lies in TOKENIZER_DIR."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, default_tokenizer("byte_bpe_50k.json"))
 
 
 STAGES = [("toxicity", drop_toxic), ("text quality", drop_junk), ("near copies", drop_near_copies), ("personal data", mask_private), ("packing", pack)]
