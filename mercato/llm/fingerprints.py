@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.text import ascii_lower, document_key, read_table, space_words, stored
+from mercato.llm.text import ascii_lower, document_key, read_table, space_words
 
 HASH_BITS = 48
-#: Fingerprints with fewer hashes are too small to compare.
-ENOUGH = 8
 
 
 def with_sketch(rows: DataFrame, text: str, sketch: str, width: int = 5, fraction: float = 0.125) -> DataFrame:
@@ -55,74 +53,74 @@ def containment(a: str | Column, b: str | Column) -> Column:
     return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
-def next_keys(rows: DataFrame, ranges: int = 1000) -> DataFrame:
-    """For each distinct document the key of the next one by descending id, and of the first for the last.
+def likeness(a: str, b: str, enough: int) -> Column:
+    """Containment of two sketches, or of all shingles where one has fewer than `enough` hashes."""
+    every = containment(F.array_distinct(f"{a}_all"), F.array_distinct(f"{b}_all"))
+    return F.when((F.size(a) < enough) | (F.size(b) < enough), every).otherwise(containment(a, b))
 
-    Only keys are sorted, in up to `ranges` ranges of ids at a time.
-    """
-    keys = rows.select("doc_id", "key").distinct()
-    cuts = rows.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
-    cuts = F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<bigint>")
-    order = [F.col("doc_id").desc_nulls_last(), F.col("key").desc()]
-    keys = keys.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(F.filter(cuts, lambda c: c < F.col("doc_id")))))
-    # One row per range: its first key follows the last key of the range above.
-    heads = keys.groupBy("range").agg(F.max(F.struct("doc_id", "key")).alias("head"))
-    above = Window.partitionBy(F.lit(0)).orderBy(F.desc("range"))
-    whole = above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.select("range", F.coalesce(F.lead("head.key").over(above), F.first("head.key").over(whole)).alias("after"))
-    return (
-        keys.withColumn("next", F.lead("key").over(Window.partitionBy("range").orderBy(*order)))
-        .join(F.broadcast(heads), "range")
-        .select("key", F.coalesce("next", "after").alias("next"))
-    )
 
+def with_range(rows: DataFrame, range_chars: int, most: int = 1000) -> DataFrame:
+    """Add column `range`: ranges of ascending doc_id with about `range_chars` characters of text each; null ids are in range -1.
 
-def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, fraction: float = 0.125) -> DataFrame:
+    Up to `most` borders are quantiles of the ids; where more ranges are needed, each of these is cut evenly.
+    """
+    wanted = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // range_chars
+    n = min(wanted, most)
+    cuts = rows.agg(F.array_union(F.percentile_approx("doc_id", [i / n for i in range(n + 1)], 10 * n), F.array(F.max("doc_id")))).first()[0]
+    cuts, parts = sorted(set(cuts or [0])), -(-wanted // n)
+    borders = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+    at = F.greatest(F.size(F.filter(borders, lambda c: c <= F.col("doc_id"))) - 1, F.lit(0))
+    low, high = F.get(borders, at), F.coalesce(F.get(borders, at + 1), F.lit(cuts[-1] + 1))
+    inner = F.floor((F.col("doc_id") - low) / (high - low) * parts)
+    return rows.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(at * parts + F.greatest(F.least(inner, F.lit(parts - 1)), F.lit(0))).cast("long"))
+
+
+def with_next_text(rows: DataFrame, range_chars: int) -> DataFrame:
+    """Add column `next`: the text of the next document by descending id, for the last one that of the first.
+
+    Rows are dealt out once, by ranges of ids. The first document of each range
+    is also given to the range before it, whose last document it follows.
+    """
+    rows = with_range(rows.withColumn("key", document_key("doc_id", "text")), range_chars)
+    place = F.struct("doc_id", F.col("key.h").alias("h"), F.col("key.n").alias("n"))
+    # One row per range.
+    heads = rows.groupBy("range").agg(F.max(F.struct(place.alias("place"), "key")).alias("head"))
+    lower = Window.partitionBy(F.lit(0)).orderBy("range")
+    whole = lower.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    given = heads.select("head.key", F.coalesce(F.lead("range").over(lower), F.first("range").over(whole)).alias("to"))
+    first = rows.drop("range").join(F.broadcast(given), "key").dropDuplicates(["key"]).withColumnRenamed("to", "range")
+    both = rows.withColumn("given", F.lit(False)).unionByName(first.withColumn("given", F.lit(True)))
+    order = Window.partitionBy("range").orderBy("given", F.desc_nulls_last("doc_id"), F.desc("key.h"), F.desc("key.n"))
+    # Copies of a document have the same place, so the next place has another document.
+    after = Window.partitionBy("range").orderBy("place").rangeBetween(1, 1)
+    return both.withColumn("place", F.dense_rank().over(order)).withColumn("next", F.first("text").over(after)).where("NOT given").drop("range", "given", "place", "key")
+
+
+def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, fraction: float = 0.125, enough: int = 8, range_chars: int = 4_000_000) -> DataFrame:
     """Fingerprint every document and a version of it whose end is taken from the next document.
 
     The edited text has the last third of the characters (rounded down)
     replaced by as many from the start of the next document by descending id,
     or all it has. `near_edited` and `near_next` are the containment of the
     document's fingerprint with those of its edited text and of the next
-    document, or of all shingles where a fingerprint is small. Null texts count as empty, null ids come last, repeated rows are
+    document; where one of the two has fewer than `enough` hashes, all shingles are
+    compared. Null texts count as empty, null ids come last, repeated rows are
     one document in the order and each get their row; ids are whole numbers;
     other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("key", document_key("doc_id", "text"))
-    texts = rows.select("key", "text")
-    sketch = lambda df, column, name: with_sketch(df, column, name, width, fraction)
-    small = lambda name: F.size(name) < ENOUGH
-    # `few` has all hashes of texts with a small sketch, and is null for others.
-    few = F.when(small("sketch"), F.array_distinct("sketch_all")).alias("few")
-    known = stored(sketch(texts, "text", "sketch").select("key", "sketch", few).dropDuplicates(["key"]), "fingerprints")
-    of_next = known.select(F.col("key").alias("next"), F.col("sketch").alias("next_sketch"), F.col("few").alias("next_few"))
-    wanted = next_keys(rows).join(known, "key").join(of_next, "next").select(F.col("next").alias("key"), F.col("key").alias("into"), "sketch", "few", "next_sketch", "next_few")
-    # All hashes of a larger text are made again only where the other one is small: here those of
-    # the next document, below those of the document. Both joins read the same (key, text) rows, so the texts are shuffled once.
-    larger = texts.join(wanted, "key").withColumn("compared", F.when(F.col("few").isNotNull() & F.col("next_few").isNull(), F.col("text")).otherwise(""))
-    near_next = (
-        F.when(F.col("few").isNotNull(), containment("few", F.coalesce("next_few", F.array_distinct("larger_all"))))
-        .when(F.col("next_few").isNull(), containment("sketch", "next_sketch"))
-    )
-    tails = (
-        sketch(larger, "compared", "larger")
-        .select(F.col("into").alias("key"), F.expr("substring(text, 1, int(into.n div 3))").alias("tail"), "sketch", "few", "next_few", near_next.alias("near_next"))
-        .dropDuplicates(["key"])
-    )
-    both = texts.join(tails, "key").withColumn("edited", F.expr("concat(substring(text, 1, key.n - int(key.n div 3)), tail)"))
-    both = sketch(both, "edited", "edited_sketch")
-    compared = F.when(F.col("few").isNull() & (F.col("next_few").isNotNull() | small("edited_sketch")), F.col("text")).otherwise("")
-    both = sketch(both.withColumn("compared", compared), "compared", "larger").withColumn("all", F.coalesce("few", F.array_distinct("larger_all")))
-    exact = F.col("few").isNotNull() | small("edited_sketch")
-    return both.select(
-        F.col("key.id").cast("long").alias("doc_id"),
-        F.col("key.n").cast("long").alias("n_chars"),
+    rows = with_next_text(rows, range_chars).withColumn("n_chars", F.length("text").cast("long"))
+    rows = rows.withColumn("edited", F.expr("concat(substring(text, 1, int(n_chars - n_chars div 3)), substring(next, 1, int(n_chars div 3)))"))
+    for source, name in (("text", "own"), ("edited", "of_edited"), ("next", "of_next")):
+        rows = with_sketch(rows, source, name, width, fraction)
+    return rows.select(
+        "doc_id",
+        "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        as_text("sketch").alias("fingerprint"),
-        as_text("edited_sketch").alias("edited_fingerprint"),
-        F.when(exact, containment("all", F.array_distinct("edited_sketch_all"))).otherwise(containment("sketch", "edited_sketch")).alias("near_edited"),
-        F.coalesce("near_next", containment("all", "next_few")).alias("near_next"),
+        as_text("own").alias("fingerprint"),
+        as_text("of_edited").alias("edited_fingerprint"),
+        likeness("own", "of_edited", enough).alias("near_edited"),
+        likeness("own", "of_next", enough).alias("near_next"),
     )
 
 

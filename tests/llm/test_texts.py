@@ -74,9 +74,13 @@ def test_later_items_of_a_list_and_starts_of_texts_have_words_before_them(spark)
     assert [masked[i] for i in (60, 61, 62)] == ["please dial <PHONE> or <PHONE>", "Tel <PHONE>", texts[62]]
 
 
-def test_fingerprints_and_edited_texts(spark):
+@pytest.mark.parametrize("range_chars", [4_000_000, 900])
+def test_fingerprints_and_edited_texts(spark, range_chars):
     texts = made_up(15)
-    rows = {r.doc_id: r for r in edited_fingerprints(frame(spark, texts)).collect()}
+    docs = frame(spark, texts)
+    found = edited_fingerprints(docs.unionByName(docs), range_chars=range_chars).collect()
+    assert len(found) == 2 * len(texts)
+    rows = {r.doc_id: r for r in found}
     plain = [t or "" for t in texts]
     for i, text in enumerate(plain):
         cut = len(text) // 3
