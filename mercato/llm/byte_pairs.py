@@ -117,7 +117,7 @@ class BytePairs:
     def encode_part(self, stretch: int, part: str) -> np.ndarray:
         return self.encode(part) if stretch < 0 else self.merge(part.encode())
 
-    def encode_whole(self, text: str, size: int = 20_000) -> np.ndarray:
+    def encode_whole(self, text: str, size: int = 50_000) -> np.ndarray:
         """Ids of a text of any length, all in this task."""
         if len(text) <= size:
             return self.encode(text)
@@ -139,7 +139,7 @@ def load_vocabulary(path: str, special: bool = True) -> BytePairs:
     return BytePairs(path, special)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", part_chars: int = 20_000) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", part_chars: int = 50_000) -> DataFrame:
     """One row per document: doc_id and `ids`, its tokens as little-endian 32-bit numbers.
 
     `vocabulary` is the path of a file of the tokenizers library with a
@@ -162,9 +162,9 @@ def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = load_vocabulary(vocabulary)
         for batch in batches:
-            for key, value in zip(batch["key"], batch["text"]):
+            for doc_id, key, value in zip(batch["doc_id"].astype(object), batch["key"], batch["text"]):
                 stretches, parts = zip(*own.cut(value, part_chars))
-                yield pd.DataFrame({"key": [key] * len(parts), "number": range(len(parts)), "stretch": stretches, "text": parts})
+                yield pd.DataFrame({"doc_id": pd.Series([doc_id] * len(parts), dtype=object), "key": [key] * len(parts), "number": range(len(parts)), "stretch": stretches, "text": parts})
 
     def encode_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = load_vocabulary(vocabulary)
@@ -172,17 +172,17 @@ def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
             yield part.drop(columns="text").assign(ids=[own.encode_part(s, x).tobytes() for s, x in zip(part["stretch"], part["text"])])
 
     def assemble(parts: pd.DataFrame) -> pd.DataFrame:
-        """A text's parts, which together are about as large as the text itself."""
+        """One row for each copy of a document from its parts, which together are about as large as its text."""
+        copies = parts.loc[parts["number"] == 0, "doc_id"].astype(object)
         own, parts = load_vocabulary(vocabulary), parts.sort_values("number").drop_duplicates("number")
         ids = own.assemble(parts["stretch"].to_numpy(), [np.frombuffer(x, "<u4") for x in parts["ids"]])
-        return pd.DataFrame({"key": [parts["key"].iloc[0]], "ids": [ids.tobytes()]})
+        return pd.DataFrame({"doc_id": copies, "ids": [ids.tobytes()] * len(copies)})
 
-    key = "key struct<id:string,h:bigint,n:int>"
+    part = f"doc_id {kind}, key struct<id:string,h:bigint,n:int>, number int, stretch int"
     long = rows.where(is_long).withColumn("key", document_key("doc_id", "text"))
-    parts = long.dropDuplicates(["key"]).mapInPandas(cut, f"{key}, number int, stretch int, text string")
-    dealt = parts.repartition("key", "number").mapInPandas(encode_parts, f"{key}, number int, stretch int, ids binary")
-    whole = dealt.groupBy("key").applyInPandas(assemble, f"{key}, ids binary")
-    return rows.where(~is_long).mapInPandas(encode_short, f"doc_id {kind}, ids binary").unionByName(long.select("doc_id", "key").join(whole, "key").select("doc_id", "ids"))
+    dealt = long.mapInPandas(cut, f"{part}, text string").repartition("key", "number").mapInPandas(encode_parts, f"{part}, ids binary")
+    encoded = f"doc_id {kind}, ids binary"
+    return rows.where(~is_long).mapInPandas(encode_short, encoded).unionByName(dealt.groupBy("key").applyInPandas(assemble, encoded))
 
 
 def decode_ids(ids: str | Column, vocabulary: str) -> Column:

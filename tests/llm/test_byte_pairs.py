@@ -37,7 +37,7 @@ ODD = [
 ]
 
 
-@pytest.mark.parametrize("part_chars", [20_000, 64, 7])
+@pytest.mark.parametrize("part_chars", [50_000, 64, 7])
 def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, library, part_chars):
     texts = made_up(10) + ODD
     docs = frame(spark, texts)
