@@ -48,6 +48,8 @@ class PieceEncoder:
         #: What each id stands for in a text.
         self.data = {i: piece.replace(BLANK, " ").encode() for piece, i in ids.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
         self.borders: dict[tuple[str, str], bool] = {}
+        #: Words met so far with their ids, as most words of a text are common ones.
+        self.known: dict[str, list[int]] = {}
 
     def merge(self, text: str) -> tuple[str, ...]:
         """The pieces that repeated merging of the best-ranked neighbours gives; for a piece or two, not for whole texts."""
@@ -101,8 +103,10 @@ class PieceEncoder:
         """Piece ids of each text; none for an empty one."""
         # Without neighbouring blanks, words are what stands between blanks.
         split = [WORD.findall(BLANK + text.replace(" ", BLANK)) if "  " in text or BLANK in text or text[:1] == " " or text[-1:] == " " else (BLANK + text.replace(" ", f" {BLANK}")).split(" ") if text else [] for text in texts]
-        known = self.encode_words(list(set().union(*split)))
-        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
+        if len(self.known) > 200_000:
+            self.known.clear()
+        self.known.update(self.encode_words(list(set().union(*split) - self.known.keys())))
+        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids."""
