@@ -51,14 +51,15 @@ LEDGER_SCHEMA = (
 )
 
 
-def commands_from_tables(stock_commands: DataFrame, bulk_restocks: DataFrame | None) -> DataFrame:
+def commands_from_tables(stock_commands: DataFrame, bulk_restocks: DataFrame | None, distinct: bool = True) -> DataFrame:
     """Unified command stream: product_id, seq, position, ts, kind, change_qty, reference.
 
     stock_commands repeat a seq only as copies, so one row per seq is kept
     (position 0). Each non-blank entry of a bulk restock list becomes a RESTOCK
-    of the list's quantity at (seq, 1, 2, ...).
+    of the list's quantity at (seq, 1, 2, ...). Without `distinct`, copies stay.
     """
-    cmds = stock_commands.dropDuplicates().select(
+    once = (lambda df: df.dropDuplicates()) if distinct else (lambda df: df)
+    cmds = once(stock_commands).select(
         C.clean_id("product_id").alias("product_id"),
         F.col("seq").cast("long").alias("seq"),
         F.lit(0).alias("position"),
@@ -69,7 +70,7 @@ def commands_from_tables(stock_commands: DataFrame, bulk_restocks: DataFrame | N
     )
     if bulk_restocks is None:
         return cmds
-    return cmds.unionByName(bulk_entries(bulk_restocks))
+    return cmds.unionByName(bulk_entries(once(bulk_restocks)))
 
 
 def bulk_entries(bulk_restocks: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def bulk_entries(bulk_restocks: DataFrame) -> DataFrame:
         F.transform(F.split(F.col("product_id_list"), ","), lambda x: F.lower(F.trim(x))),
         lambda x: x != "",
     )
-    return bulk_restocks.dropDuplicates().select(
+    return bulk_restocks.select(
         "seq", "ts", "qty", F.posexplode(ids).alias("__pos", "product_id")
     ).select(
         "product_id",

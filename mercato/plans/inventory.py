@@ -11,7 +11,7 @@ from mercato.functions import columns as C
 from mercato.functions import sql_text as S
 from mercato.operators.ranking import top_k
 from mercato.plans.sales import share_of_total
-from mercato.sources import sinks
+from mercato.sources.lasting import store_part
 from mercato.sources.tables import Marketplace
 
 
@@ -188,7 +188,7 @@ def initial_stock_alerts(
 ) -> DataFrame:
     """An open LOW_STOCK alert for every product opening at or below its safety level.
 
-    With `alert_table`, the alerts are appended to that table as well.
+    They are this job's part of the lasting alert table, `alert_table` or one that belongs to the source.
     """
     mk = Marketplace.of(spark, source)
     alerts = (
@@ -204,13 +204,11 @@ def initial_stock_alerts(
             F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
         )
     )
-    if alert_table:
-        sinks.append(alerts, alert_table)
-    return alerts
+    return store_part(spark, mk, "stock_alert", "opening", alerts, alert_table)
 
 
 def inventory_init_log(spark: SparkSession, source, log_table: str | None = None) -> DataFrame:
-    """An INIT stock-log row per inventory row; appended to `log_table` when given."""
+    """An INIT stock-log row per inventory row, as this job's part of the lasting stock log (`log_table` or the source's own)."""
     mk = Marketplace.of(spark, source)
     log = _stock(mk).select(
         "product_id",
@@ -221,9 +219,7 @@ def inventory_init_log(spark: SparkSession, source, log_table: str | None = None
         F.lit(None).cast("string").alias("reference_id"),
         F.col("last_updated").alias("created_at"),
     )
-    if log_table:
-        sinks.append(log, log_table)
-    return log
+    return store_part(spark, mk, "stock_log", "opening", log, log_table)
 
 
 def apply_column_defaults(

@@ -16,6 +16,7 @@ from mercato.operators import ledger as L
 from mercato.operators.ranking import global_rank
 from mercato.session import new_run_dir, shared_root
 from mercato.sources import sinks
+from mercato.sources.lasting import LastingTables, lasting_root, store_part
 from mercato.sources.tables import Marketplace
 
 LEDGER_COLUMNS = [
@@ -48,23 +49,22 @@ def inventory_ledger(
 ) -> DataFrame:
     """Applies every stock command and bulk entry in sequence; one row per command.
 
-    With `write`, stores in a fresh run folder: the ledger, the closing
+    With `write`, adds its part to lasting tables: the ledger, the closing
     snapshot, the stock log, the alerts with their resolutions and the
-    rejected commands, all derived from the stored ledger. Returns the ledger.
+    rejected commands, all derived from the stored ledger. A repeated run takes
+    the place of the earlier one. Returns the ledger.
     """
     mk = Marketplace.of(spark, source)
     led = ledger_frame(spark, mk, chunks)
     if not write:
         return led.select(*LEDGER_COLUMNS)
-    run = new_run_dir(spark, "inventory_ledger", output)
-    sinks.write_table(led, f"{run}/ledger")
-    stored = spark.read.parquet(f"{run}/ledger")
-    sinks.write_table(_closing(mk, stored), f"{run}/inventory")
-    sinks.append(_change_log(stored), f"{run}/inventory_log")
-    sinks.append(_alerts(mk, stored), f"{run}/inventory_alert")
-    sinks.write_table(
-        stored.filter(F.col("reject_reason").isNotNull()), f"{run}/rejected_commands"
-    )
+    run = LastingTables(spark, lasting_root(spark, mk, "inventory_ledger", output)).begin("commands")
+    stored = run.write("ledger", led)
+    run.write("inventory", _closing(mk, stored))
+    run.write("inventory_log", _change_log(stored))
+    run.write("inventory_alert", _alerts(mk, stored))
+    run.write("rejected_commands", stored.filter(F.col("reject_reason").isNotNull()))
+    run.finish()
     return stored.select(*LEDGER_COLUMNS)
 
 
@@ -95,16 +95,14 @@ def _closing(mk: Marketplace, led: DataFrame) -> DataFrame:
 def closing_inventory(spark: SparkSession, source, output: str | None = None, write: bool = True) -> DataFrame:
     """The inventory snapshot after the ledger: new stock and update time per product.
 
-    With `write`, the new snapshot replaces `output`/inventory (a fresh run
-    folder by default); the returned frame is read back from it.
+    With `write`, the new snapshot takes the place of the last one in the
+    lasting table; the returned frame is read back from it.
     """
     mk = Marketplace.of(spark, source)
     snap = _closing(mk, ledger_frame(spark, mk))
     if not write:
         return snap
-    run = new_run_dir(spark, "closing_inventory", output)
-    sinks.replace(snap, f"{run}/inventory")
-    return spark.read.parquet(f"{run}/inventory")
+    return store_part(spark, mk, "inventory", "closing", snap, output)
 
 
 def _change_log(led: DataFrame) -> DataFrame:
@@ -150,17 +148,11 @@ def _alerts(mk: Marketplace, led: DataFrame) -> DataFrame:
         F.format_string("Stock dropped to %d (safety: %d)", "new_stock", "safety_stock").alias("alert_msg"),
         F.col("ts").alias("created_at"),
     )
-    alerts = initial.unionByName(crossing).withColumn("__restock_ts", F.lit(None).cast("timestamp_ntz"))
+    alerts = initial.unionByName(crossing)
     restocks = led.filter(F.col("applied") & (F.col("kind") == "RESTOCK")).select(
-        "product_id",
-        "seq",
-        "position",
-        "bucket",
-        F.lit(None).cast("string").alias("alert_msg"),
-        F.lit(None).cast("timestamp_ntz").alias("created_at"),
-        F.col("ts").alias("__restock_ts"),
+        "product_id", "seq", "position", "bucket", F.col("ts").alias("__restock_ts")
     )
-    return _resolve_by_next_restock(alerts, restocks).select(
+    return resolve_by_next_restock(alerts, restocks).select(
         "product_id",
         "seq",
         F.lit("LOW_STOCK").alias("alert_type"),
@@ -171,7 +163,7 @@ def _alerts(mk: Marketplace, led: DataFrame) -> DataFrame:
     )
 
 
-def _resolve_by_next_restock(alerts: DataFrame, restocks: DataFrame) -> DataFrame:
+def resolve_by_next_restock(alerts: DataFrame, restocks: DataFrame) -> DataFrame:
     """Adds `__resolved_at`: the time of the product's first applied restock after each alert.
 
     An as-of match that stays bounded per task, over the ledger's seq chunks
@@ -181,7 +173,7 @@ def _resolve_by_next_restock(alerts: DataFrame, restocks: DataFrame) -> DataFram
     two rows per chunk.
     """
     events = alerts.withColumn("__is_alert", F.lit(1)).unionByName(
-        restocks.withColumn("__is_alert", F.lit(0))
+        restocks.withColumn("__is_alert", F.lit(0)), allowMissingColumns=True
     )
     w_in = Window.partitionBy("product_id", "bucket").orderBy(F.col("seq").desc(), F.col("position").desc())
     events = events.withColumn(
@@ -242,11 +234,12 @@ def _review_alerts(mk: Marketplace) -> DataFrame:
 
 
 def negative_review_alerts(spark: SparkSession, source, alert_table: str | None = None) -> DataFrame:
-    """One alert per review scored 2 or less, on the product of the order's first item."""
-    alerts = _review_alerts(Marketplace.of(spark, source))
-    if alert_table:
-        sinks.append(alerts, alert_table)
-    return alerts
+    """One alert per review scored 2 or less, on the product of the order's first item.
+
+    They are this job's part of the lasting alert table, `alert_table` or one that belongs to the source.
+    """
+    mk = Marketplace.of(spark, source)
+    return store_part(spark, mk, "review_alert", "reviews", _review_alerts(mk), alert_table)
 
 
 def alert_trend(spark: SparkSession, source, opening_time: str = "2025-01-01 00:00:00") -> DataFrame:
@@ -314,7 +307,7 @@ def restock(spark: SparkSession, source) -> DataFrame:
 def bulk_restock(spark: SparkSession, source) -> DataFrame:
     """Every listed product restocked by its list's quantity, each repeat again."""
     mk = Marketplace.of(spark, source)
-    entries = L.bulk_entries(mk.table("bulk_restocks")).filter(F.col("change_qty") > 0)
+    entries = L.bulk_entries(mk.table("bulk_restocks").dropDuplicates()).filter(F.col("change_qty") > 0)
     added = entries.groupBy("product_id").agg(F.sum(F.col("change_qty").cast("long")).alias("added"))
     opening = L.opening_stock(mk.table("inventory"))
     return added.join(opening, "product_id").select(
@@ -350,147 +343,135 @@ def _unit_orders(requests: DataFrame) -> DataFrame:
     )
 
 
-def _competing_requests(valid: DataFrame, inventory: DataFrame) -> DataFrame:
-    """(request_key, seq) of the valid requests that may take stock.
+def settle_requests(valid: DataFrame, inventory: DataFrame, commands: DataFrame | None = None) -> DataFrame:
+    """The ledger of `commands` and of the valid requests that may take stock, all in sequence on one stock.
 
-    These are the first of each id and, while all of an id have failed, its next
-    one for another product. Orders only lower stock, so a failed request stays
-    failed when others join, and a retry for the same product fails too.
+    A request may take stock unless an earlier one with its id was accepted.
+    The first request of each id always may. Whether later ones may depends on
+    the outcome, so they join or leave until that changes nothing; each time only the
+    products that this touches are replayed. Outcomes up to the first difference
+    are final, so this ends, and with the result of going request by request.
     """
-    # Minimum aggregates combine before the shuffle, so retries of one id never gather in a task.
-    tries = valid.groupBy("request_key", "product_key").agg(F.min("seq").alias("seq"))
-    firsts = tries.groupBy("request_key").agg(F.min("seq").alias("seq"), F.count("*").alias("products"))
-    competing = firsts.select("request_key", "seq")
-    if firsts.filter("products > 1").isEmpty():
-        return competing
+    tries = valid.select("request_key", "product_key", "seq", "ts", "request_id")
+
+    def replay(requests: DataFrame, others: DataFrame | None) -> DataFrame:
+        orders = _unit_orders(requests)
+        return L.stock_ledger(orders if others is None else others.unionByName(orders), inventory)
+
+    firsts = tries.groupBy("request_key").agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("tries"))
+    competing = tries.join(firsts.select("request_key", "seq"), ["request_key", "seq"], "left_semi")
+    ledger = replay(competing, commands)
+    if firsts.filter("tries > 1").isEmpty():
+        return ledger
     shared_root(valid.sparkSession)
-    competing = competing.checkpoint()
+    ledger = ledger.checkpoint()
     while True:
-        led = L.stock_ledger(_unit_orders(valid.join(competing, ["request_key", "seq"], "left_semi")), inventory)
-        failed = (
-            competing.join(led.select("seq", "applied"), "seq").groupBy("request_key")
-            .agg(F.max("seq").alias("last"), F.max("applied").alias("accepted")).filter("NOT accepted")
-        )
-        more = tries.join(failed, "request_key").filter("seq > last").groupBy("request_key").agg(F.min("seq").alias("seq")).checkpoint()
-        if more.isEmpty():
-            return competing
-        competing = competing.unionByName(more).checkpoint()
+        got = ledger.filter("applied").join(competing, "seq").groupBy("request_key").agg(F.min("seq").alias("got"))
+        now = tries.join(got, "request_key", "left").filter("got IS NULL OR seq <= got").drop("got").checkpoint()
+        moved = now.join(competing, "seq", "left_anti").unionByName(competing.join(now, "seq", "left_anti"))
+        products = moved.select("product_key").distinct().checkpoint()
+        if products.isEmpty():
+            return ledger
+        touched = products.withColumnRenamed("product_key", "product_id")
+        again = replay(now.join(products, "product_key", "left_semi"), None if commands is None else commands.join(touched, "product_id", "left_semi"))
+        ledger, competing = ledger.join(touched, "product_id", "left_anti").unionByName(again).checkpoint(), now
+
+
+def check_requests(mk: Marketplace, requests: DataFrame) -> DataFrame:
+    """The requests with cleaned keys and `static_reason`, the first failing check that needs no stock."""
+    rows = requests.withColumns({f"{c}_key": C.clean_id(f"{c}_id") for c in ("request", "customer", "seller", "product")})
+    for name in ("customer", "seller", "product"):
+        known = mk.table(f"{name}s").select(C.clean_id(f"{name}_id").alias(f"{name}_key")).distinct()
+        rows = rows.join(known.withColumn(f"__{name}", F.lit(True)), f"{name}_key", "left")
+    stocked = mk.table("inventory").select(C.clean_id("product_id").alias("product_key"), F.lit(True).alias("__stocked")).distinct()
+    invalid = F.col("price").isNull() | F.col("freight_value").isNull() | (F.col("price") < 0) | (F.col("freight_value") < 0)
+    reason = (
+        F.when(F.col("__customer").isNull(), "unknown_customer")
+        .when(F.col("__seller").isNull(), "unknown_seller")
+        .when(invalid, "invalid_amount")
+        .when(F.col("__product").isNull() | F.col("__stocked").isNull(), "product_not_found")
+    )
+    return rows.join(stocked, "product_key", "left").withColumn("static_reason", reason).drop("__customer", "__seller", "__product", "__stocked")
 
 
-def place_orders(
-    spark: SparkSession, source, output: str | None = None, write: bool = True
-) -> DataFrame:
-    """Checkout requests to orders and items, one unit of stock each, all or nothing.
+def request_outcomes(checked: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per checked request with its outcome and the stock it met.
 
-    Static checks (customer, seller, amounts, product) need no order. The
-    first valid occurrence of each request id then takes stock through the
-    ledger, as an ORDER in seq order; if its product has run out, the next one
-    for another product does. A later occurrence of an accepted request is a
-    duplicate. A rejected request writes nothing.
+    Columns `accepted_seq` (an earlier run accepted the id) and `is_late` of
+    `checked` are heeded where present.
     """
-    mk = Marketplace.of(spark, source)
-    req = mk.table("order_requests").dropDuplicates().withColumns(
-        {
-            "request_key": C.clean_id("request_id"),
-            "customer_key": C.clean_id("customer_id"),
-            "seller_key": C.clean_id("seller_id"),
-            "product_key": C.clean_id("product_id"),
-        }
-    )
-    customers = mk.table("customers").select(C.clean_id("customer_id").alias("customer_key")).distinct()
-    sellers = mk.table("sellers").select(C.clean_id("seller_id").alias("seller_key")).distinct()
-    products = mk.table("products").select(C.clean_id("product_id").alias("product_key")).distinct()
-    stocked = L.opening_stock(mk.table("inventory")).select(
-        F.col("product_id").alias("product_key"), F.lit(True).alias("__stocked")
-    )
-    flagged = (
-        req.join(customers.withColumn("__c", F.lit(True)), "customer_key", "left")
-        .join(sellers.withColumn("__s", F.lit(True)), "seller_key", "left")
-        .join(products.withColumn("__p", F.lit(True)), "product_key", "left")
-        .join(stocked, "product_key", "left")
-    )
-    static_reason = (
-        F.when(F.col("__c").isNull(), "unknown_customer")
-        .when(F.col("__s").isNull(), "unknown_seller")
-        .when(
-            F.col("price").isNull()
-            | F.col("freight_value").isNull()
-            | (F.col("price") < 0)
-            | (F.col("freight_value") < 0),
-            "invalid_amount",
-        )
-        .when(F.col("__p").isNull() | F.col("__stocked").isNull(), "product_not_found")
-    )
-    flagged = flagged.withColumn("static_reason", static_reason)
-    valid = flagged.filter(F.col("static_reason").isNull())
-    first_valid = valid.join(_competing_requests(valid, mk.table("inventory")), ["request_key", "seq"], "left_semi")
-    led = L.stock_ledger(_unit_orders(first_valid), mk.table("inventory")).select(
-        "seq", "applied", "new_stock", "old_stock", "safety_stock", "alert", "reject_reason", "ts", "product_id"
-    )
-    accepted_ids = first_valid.join(led.filter("applied").select("seq"), "seq").select(
-        "request_key", F.col("seq").alias("__accepted_seq")
-    )
-    out = flagged.join(led.select("seq", "applied", "new_stock", F.col("reject_reason").alias("__stock_reason")), "seq", "left")
-    out = out.join(accepted_ids, "request_key", "left")
-    duplicate = F.col("__accepted_seq").isNotNull() & (F.col("seq") > F.col("__accepted_seq"))
+    flag = lambda name, kind: F.col(name) if name in checked.columns else F.lit(None).cast(kind)
+    taken = ledger.select("seq", "applied", "old_stock", "new_stock", "safety_stock", "alert", F.col("reject_reason").alias("stock_reason"))
+    rows = checked.join(taken, "seq", "left")
+    got = rows.filter("applied").groupBy("request_key").agg(F.min("seq").alias("got"))
     reason = (
-        F.when(duplicate, "duplicate_request")
+        F.when(flag("accepted_seq", "long").isNotNull() | (F.col("seq") > F.col("got")), "duplicate_request")
         .when(F.col("static_reason").isNotNull(), F.col("static_reason"))
-        .when(F.col("applied"), F.lit(None))
-        .otherwise(F.coalesce(F.col("__stock_reason"), F.lit("insufficient_stock")))
+        .when(flag("is_late", "boolean"), "late")
+        .when(~F.coalesce("applied", F.lit(False)), F.coalesce("stock_reason", F.lit("insufficient_stock")))
     )
     accepted = reason.isNull()
-    result = out.select(
-        "request_id",
-        "seq",
-        accepted.alias("accepted"),
-        reason.alias("reject_reason"),
+    return rows.join(got, "request_key", "left").select(
+        "request_id", "seq", accepted.alias("accepted"), reason.alias("reject_reason"),
         F.when(accepted, F.md5(F.col("request_id"))).alias("order_id"),
         F.when(accepted, F.col("new_stock")).cast("int").alias("new_stock"),
-        "ts",
+        "ts", "customer_id", "product_id", "product_key", "seller_id", "price", "freight_value", "request_key", "old_stock", "safety_stock", "alert",
+    )
+
+
+def order_rows(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The order_headers and order_items rows of accepted requests."""
+    headers = accepted.select(
+        "order_id",
         "customer_id",
+        F.lit("created").alias("order_status"),
+        F.col("ts").alias("order_purchase_timestamp"),
+        F.lit(None).cast("timestamp_ntz").alias("order_approved_at"),
+        F.lit(None).cast("timestamp_ntz").alias("order_delivered_carrier_date"),
+        F.lit(None).cast("timestamp_ntz").alias("order_delivered_customer_date"),
+        (F.col("ts") + F.expr("INTERVAL 14 DAYS")).alias("order_estimated_delivery_date"),
+    )
+    items = accepted.select(
+        "order_id",
+        F.lit(1).alias("order_item_id"),
         "product_id",
-        F.col("product_key"),
         "seller_id",
+        (F.col("ts") + F.expr("INTERVAL 3 DAYS")).alias("shipping_limit_date"),
         "price",
         "freight_value",
     )
-    if not write:
-        return result.select("request_id", "seq", "accepted", "reject_reason", "order_id", "new_stock")
-    # The outcome is stored once; orders, items, log, alerts and stock all
-    # derive from the stored copy, so the ledger runs once.
-    ledger_cols = led.select(
-        "seq", "old_stock", "safety_stock", F.col("alert").alias("__alert")
-    )
+    return headers, items
+
+
+OUTCOME_COLUMNS = ["request_id", "seq", "accepted", "reject_reason", "order_id", "new_stock"]
+
+
+def place_orders(
+    spark: SparkSession, source, output: str | None = None, write: bool = True
+) -> DataFrame:
+    """Checkout requests to orders and items, one unit of stock each, all or nothing.
+
+    Static checks (customer, seller, amounts, product) need no order. Requests
+    that pass take stock through the ledger in seq order, unless an earlier one
+    with the same id was accepted. A rejected request writes nothing.
+    """
+    mk = Marketplace.of(spark, source)
+    checked = check_requests(mk, mk.table("order_requests").dropDuplicates())
     run = new_run_dir(spark, "place_orders", output)
-    sinks.write_table(result.join(ledger_cols, "seq", "left"), f"{run}/outcomes")
+    if write:
+        # Checked once; the search for repeated tries and the outcomes read the stored rows.
+        sinks.write_table(checked, f"{run}/checked_requests")
+        checked = spark.read.schema(checked.schema).parquet(f"{run}/checked_requests")
+    outcomes = request_outcomes(checked, settle_requests(checked.filter("static_reason IS NULL"), mk.table("inventory")))
+    if not write:
+        return outcomes.select(*OUTCOME_COLUMNS)
+    # Orders, items, log, alerts and stock all derive from the stored outcomes, so the ledger runs once.
+    sinks.write_table(outcomes, f"{run}/outcomes")
     stored = spark.read.parquet(f"{run}/outcomes")
     ok = stored.filter("accepted")
-    sinks.append(
-        ok.select(
-            "order_id",
-            "customer_id",
-            F.lit("created").alias("order_status"),
-            F.col("ts").alias("order_purchase_timestamp"),
-            F.lit(None).cast("timestamp_ntz").alias("order_approved_at"),
-            F.lit(None).cast("timestamp_ntz").alias("order_delivered_carrier_date"),
-            F.lit(None).cast("timestamp_ntz").alias("order_delivered_customer_date"),
-            (F.col("ts") + F.expr("INTERVAL 14 DAYS")).alias("order_estimated_delivery_date"),
-        ),
-        f"{run}/order_headers",
-    )
-    sinks.append(
-        ok.select(
-            "order_id",
-            F.lit(1).alias("order_item_id"),
-            "product_id",
-            "seller_id",
-            (F.col("ts") + F.expr("INTERVAL 3 DAYS")).alias("shipping_limit_date"),
-            "price",
-            "freight_value",
-        ),
-        f"{run}/order_items",
-    )
+    headers, items = order_rows(ok)
+    sinks.append(headers, f"{run}/order_headers")
+    sinks.append(items, f"{run}/order_items")
     sinks.append(
         ok.select(
             F.col("product_key").alias("product_id"),
@@ -504,7 +485,7 @@ def place_orders(
         f"{run}/inventory_log",
     )
     sinks.append(
-        ok.filter("__alert").select(
+        ok.filter("alert").select(
             F.col("product_key").alias("product_id"),
             F.lit("LOW_STOCK").alias("alert_type"),
             F.format_string("Stock dropped to %d (safety: %d)", "new_stock", "safety_stock").alias("alert_msg"),
@@ -522,7 +503,7 @@ def place_orders(
     )
     sinks.write_table(inv_after, f"{run}/inventory")
     sinks.write_table(stored.filter(~F.col("accepted")), f"{run}/rejected_requests")
-    return stored.select("request_id", "seq", "accepted", "reject_reason", "order_id", "new_stock")
+    return stored.select(*OUTCOME_COLUMNS)
 
 
 # ---- oracle statements (DuckDB) -------------------------------------------

@@ -1,48 +1,30 @@
 """Structured Streaming jobs: the ledger, order intake, review alerts, live status.
 
-Command tables are read as file streams; reference tables are static. Stock is
-kept per product in Spark's state store by `applyInPandasWithState`: each
-micro-batch's rows of a product are sorted by (seq, position) across all of
-its pandas chunks and applied in order, exactly as the batch ledger does. A row
-whose seq is at or below the last seq applied for its product in an earlier
-micro-batch is rejected 'late' and changes nothing.
-
-Every job checkpoints progress and state under its checkpoint folder and
-writes its sinks in `foreachBatch`, one folder per batch id, overwritten on a
-replay, so a restart after a failure neither repeats nor loses rows. Reading
-everything in one micro-batch gives the batch result exactly.
+Command tables are read as file streams; reference tables are static. Every
+micro-batch is one run of the shop (`mercato.plans.operations`): it goes through
+the same ledger as the batch jobs, starts from the stock, open alerts and accepted
+requests that the last micro-batch left in lasting tables, and adds its own part to
+them. A row whose seq is at or below the last seq applied for its product in an
+earlier micro-batch is rejected 'late' and changes nothing.
+
+Progress is checkpointed, and a replayed micro-batch takes the place of its first
+attempt, so a restart neither repeats nor loses rows. Reading everything in one
+micro-batch gives the batch result exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mercato.functions import columns as C
 from mercato.operators import ledger as L
-from mercato.session import new_run_dir, ship_python_code
+from mercato.plans.operations import LEDGER, OUTCOMES, first_stock, run_shop
+from mercato.session import new_run_dir
+from mercato.sources.lasting import LastingTables
 from mercato.sources.schemas import SCHEMAS
 from mercato.sources.tables import Marketplace
 
-LEDGER_OUT = (
-    "product_id string, seq bigint, position int, kind string, change_qty int, applied boolean, "
-    "old_stock int, new_stock int, safety_stock int, reject_reason string, alert boolean, ts timestamp_ntz, "
-    "reference string"
-)
-LEDGER_STATE = "stock long, last_seq long"
-
-INTAKE_OUT = (
-    "request_id string, seq bigint, accepted boolean, reject_reason string, order_id string, new_stock int, "
-    "ts timestamp_ntz, customer_id string, product_id string, seller_id string, price decimal(10,2), "
-    "freight_value decimal(10,2), old_stock int, safety_stock int"
-)
-INTAKE_STATE = "stock long, last_seq long, accepted string"
-
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -69,122 +51,39 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _batch_writer(base: str, parts: dict):
-    """foreachBatch writer: each part is stored under <base>/<part>/batch=<id>, idempotently.
+def _run_shop_stream(spark: SparkSession, source: str, stream: DataFrame, root: str, apply) -> LastingTables:
+    """Feeds a stream to `apply(market, run, rows)`, one run of the shop per micro-batch; returns the tables they left.
 
-    The first part is the micro-batch itself; it is written once and the other
-    parts are derived from that stored copy, so the stateful plan runs once per
-    batch. A replayed batch overwrites its own folders.
+    A micro-batch that is replayed after a failure takes the place of its first attempt.
     """
-    names = list(parts)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first = f"{base}/{names[0]}/batch={batch_id}"
-        parts[names[0]](batch).write.mode("overwrite").parquet(first)
-        stored = batch.sparkSession.read.parquet(first)
-        for part in names[1:]:
-            parts[part](stored).write.mode("overwrite").parquet(f"{base}/{part}/batch={batch_id}")
-
-    return write
-
-
-def _read_parts(spark: SparkSession, base: str, part: str, schema: str) -> DataFrame:
-    """What the batches wrote; empty if no batch has written yet. Any other failure to read is an error."""
-    try:
-        return spark.read.schema(schema).parquet(f"{base}/{part}").drop("batch")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
 
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        session = rows.sparkSession
+        apply(Marketplace.of(session, source), LastingTables(session, root).begin(f"{batch_id:012d}"), rows)
 
-# ---- stock ledger ---------------------------------------------------------------
+    _run(stream.writeStream.foreachBatch(run_batch), f"{root}/_checkpoint")
+    return LastingTables(spark, root)
 
 
-def _ledger_state_fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    pdf = pdf.sort_values(["seq", "position"], kind="mergesort")
-    if state.exists:
-        stock, last_seq = state.get
-    else:
-        first = pdf.iloc[0]
-        stock = None if pd.isna(first["s0"]) else int(first["s0"])
-        last_seq = None
-    batch_last = last_seq
-    rows = []
-    for r in pdf.itertuples(index=False):
-        d = -1 if r.kind == "ORDER" else int(r.change_qty)
-        safety = None if pd.isna(r.safety) else int(r.safety)
-        if stock is None:
-            reason = (
-                "non_positive_quantity"
-                if r.kind == "RESTOCK" and d <= 0
-                else None
-                if r.kind == "RESTOCK"
-                else "product_not_found"
-            )
-            rows.append((r.product_id, r.seq, r.position, r.kind, d, False, None, None, None, reason, False, r.ts, r.reference))
-            continue
-        if last_seq is not None and r.seq <= last_seq:
-            rows.append((r.product_id, r.seq, r.position, r.kind, d, False, stock, stock, safety, "late", False, r.ts, r.reference))
-            continue
-        new, reason = L._apply_one(r.kind, d, stock)
-        ok = reason is None
-        alert = ok and new <= safety < stock
-        rows.append((r.product_id, r.seq, r.position, r.kind, d, ok, stock, new, safety, reason, alert, r.ts, r.reference))
-        stock = new
-        if ok:
-            batch_last = r.seq if batch_last is None else max(batch_last, int(r.seq))
-    state.update((stock if stock is not None else None, batch_last))
-    cols = [f.split(" ")[0] for f in LEDGER_OUT.split(", ")]
-    yield pd.DataFrame(rows, columns=cols)
-
-
-def _ledger_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    ship_python_code()
-    mk = Marketplace.of(spark, source)
-    # Each source drops repeated seq rows; seq values of the two never coincide.
-    cmds = L.commands_from_tables(
-        read_table_stream(spark, source, "stock_commands", max_files),
-        read_table_stream(spark, source, "bulk_restocks", max_files),
-    )
-    opening = L.opening_stock(mk.table("inventory"))
-    return (
-        cmds.join(opening, "product_id", "left")
-        .groupBy("product_id")
-        .applyInPandasWithState(
-            _ledger_state_fn, LEDGER_OUT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout
-        )
+def _command_stream(spark: SparkSession, source: str, root: str, max_files: int | None) -> LastingTables:
+    """Applies arriving commands and bulk restocks."""
+    commands = L.commands_from_tables(
+        read_table_stream(spark, source, "stock_commands", max_files), read_table_stream(spark, source, "bulk_restocks", max_files), distinct=False
     )
+    once = lambda rows: rows.dropDuplicates(["seq", "position"])
+    return _run_shop_stream(spark, source, commands, root, lambda mk, run, rows: run_shop(mk, run, once(rows), None, late=True))
 
 
 def stream_stock_ledger(
     spark: SparkSession, source: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """The inventory ledger run continuously over arriving commands and bulk restocks.
+    """The inventory ledger run continuously over arriving commands and bulk restocks; returns all of it.
 
-    Stores the ledger, the stock log, crossing alerts and rejected commands per
-    batch, and returns the ledger as stored.
+    Each micro-batch starts from the stock, last seq and open alerts that the
+    one before left in lasting tables, and adds its log, alerts and rejects to them.
     """
-    run = output or new_run_dir(spark, "stream_stock_ledger")
-    parts = {
-        "ledger": lambda b: b,
-        "inventory_log": lambda b: b.filter("applied").select(
-            "product_id", "seq", "position", (F.col("new_stock") - F.col("old_stock")).alias("change_qty"),
-            "old_stock", "new_stock", F.col("kind").alias("change_type"),
-            F.when(F.col("kind") == "ADJUST", F.substring("reference", 1, 32)).alias("reference_id"),
-            F.col("ts").alias("created_at"),
-        ),
-        "inventory_alert": lambda b: b.filter("alert").select(
-            "product_id", "seq", F.lit("LOW_STOCK").alias("alert_type"),
-            F.format_string("Stock dropped to %d (safety: %d)", "new_stock", "safety_stock").alias("alert_msg"),
-            F.col("ts").alias("created_at"),
-        ),
-        "rejected": lambda b: b.filter(F.col("reject_reason").isNotNull()),
-    }
-    stream = _ledger_stream(spark, source, max_files)
-    _run(stream.writeStream.foreachBatch(_batch_writer(run, parts)), f"{run}/_checkpoint")
-    return _read_parts(spark, run, "ledger", LEDGER_OUT).select(
+    tables = _command_stream(spark, source, output or new_run_dir(spark, "stream_stock_ledger"), max_files)
+    return tables.read("stock_ledger", LEDGER).select(
         "product_id", "seq", "position", "kind", "change_qty", "applied", "old_stock", "new_stock",
         "safety_stock", "reject_reason", "alert",
     )
@@ -193,134 +92,22 @@ def stream_stock_ledger(
 def stream_inventory_status(
     spark: SparkSession, source: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Each product's stock status kept current as commands arrive.
-
-    Per batch, the last applied stock of every touched product is stored; the
-    status table is the opening snapshot overlaid with the latest update.
-    """
-    run = output or new_run_dir(spark, "stream_inventory_status")
-    parts = {
-        "ledger": lambda b: b,
-        "status_updates": lambda b: b.filter("applied")
-        .groupBy("product_id")
-        .agg(F.max_by(F.struct("seq", "position", "new_stock"), F.struct("seq", "position")).alias("u"))
-        .select("product_id", "u.seq", "u.position", F.col("u.new_stock").alias("stock_qty")),
-    }
-    stream = _ledger_stream(spark, source, max_files)
-    _run(stream.writeStream.foreachBatch(_batch_writer(run, parts)), f"{run}/_checkpoint")
-    updates = _read_parts(
-        spark, run, "status_updates", "product_id string, seq bigint, position int, stock_qty int"
-    )
-    latest = updates.groupBy("product_id").agg(
-        F.max_by("stock_qty", F.struct("seq", "position")).alias("__stock")
-    )
-    opening = L.opening_stock(Marketplace.of(spark, source).table("inventory"))
-    return opening.join(latest, "product_id", "left").select(
-        "product_id",
-        F.coalesce("__stock", "s0").cast("int").alias("stock_qty"),
-        F.col("safety").cast("int").alias("safety_stock"),
-        C.stock_status(F.coalesce("__stock", "s0"), F.col("safety")).alias("stock_status"),
-    )
-
-
-# ---- order intake ---------------------------------------------------------------
-
-
-def _intake_state_fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    import hashlib
-
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="mergesort")
-    if state.exists:
-        stock, last_seq, accepted_csv = state.get
-        accepted = set(filter(None, (accepted_csv or "").split(",")))
-    else:
-        first = pdf.iloc[0]
-        stock = None if pd.isna(first["s0"]) else int(first["s0"])
-        last_seq, accepted = None, set()
-    batch_last = last_seq
-    rows = []
-    for r in pdf.itertuples(index=False):
-        reason = None
-        old = stock
-        if r.request_key in accepted:
-            reason = "duplicate_request"
-        elif isinstance(r.static_reason, str):
-            reason = r.static_reason
-        elif last_seq is not None and r.seq <= last_seq:
-            reason = "late"
-        elif stock is None or stock < 1:
-            reason = "insufficient_stock"
-        if reason is None:
-            stock = stock - 1
-            accepted.add(r.request_key)
-            batch_last = r.seq if batch_last is None else max(batch_last, int(r.seq))
-            order_id = hashlib.md5(str(r.request_id).encode("utf-8")).hexdigest()
-            rows.append((r.request_id, r.seq, True, None, order_id, stock, r.ts, r.customer_id, r.product_id,
-                         r.seller_id, r.price, r.freight_value, old, None if pd.isna(r.safety) else int(r.safety)))
-        else:
-            rows.append((r.request_id, r.seq, False, reason, None, None, r.ts, r.customer_id, r.product_id,
-                         r.seller_id, r.price, r.freight_value, None, None))
-    state.update((stock, batch_last, ",".join(sorted(accepted))))
-    cols = [f.split(" ")[0] for f in INTAKE_OUT.split(", ")]
-    yield pd.DataFrame(rows, columns=cols)
+    """Each product's stock status kept current as commands arrive: the table that the latest micro-batch left."""
+    tables = _command_stream(spark, source, output or new_run_dir(spark, "stream_inventory_status"), max_files)
+    latest = list(tables.finished().values())[-1:]
+    stock = spark.read.parquet(f"{latest[0]}/inventory") if latest else first_stock(Marketplace.of(spark, source))
+    return stock.select("product_id", "stock_qty", "safety_stock", C.stock_status("stock_qty", "safety_stock").alias("stock_status"))
 
 
 def stream_order_intake(
     spark: SparkSession, source: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Places orders from arriving checkout requests, keeping stock and accepted ids as state."""
-    ship_python_code()
-    mk = Marketplace.of(spark, source)
-    run = output or new_run_dir(spark, "stream_order_intake")
-    req = read_table_stream(spark, source, "order_requests", max_files).dropDuplicates()
-    req = req.withColumns(
-        {
-            "request_key": C.clean_id("request_id"),
-            "customer_key": C.clean_id("customer_id"),
-            "seller_key": C.clean_id("seller_id"),
-            "product_key": C.clean_id("product_id"),
-        }
-    )
-    customers = mk.table("customers").select(C.clean_id("customer_id").alias("customer_key")).distinct()
-    sellers = mk.table("sellers").select(C.clean_id("seller_id").alias("seller_key")).distinct()
-    products = mk.table("products").select(C.clean_id("product_id").alias("product_key")).distinct()
-    opening = L.opening_stock(mk.table("inventory")).withColumnRenamed("product_id", "product_key")
-    flagged = (
-        req.join(customers.withColumn("__c", F.lit(True)), "customer_key", "left")
-        .join(sellers.withColumn("__s", F.lit(True)), "seller_key", "left")
-        .join(products.withColumn("__p", F.lit(True)), "product_key", "left")
-        .join(opening, "product_key", "left")
-    )
-    static_reason = (
-        F.when(F.col("__c").isNull(), "unknown_customer")
-        .when(F.col("__s").isNull(), "unknown_seller")
-        .when(
-            F.col("price").isNull() | F.col("freight_value").isNull() | (F.col("price") < 0) | (F.col("freight_value") < 0),
-            "invalid_amount",
-        )
-        .when(F.col("__p").isNull() | F.col("s0").isNull(), "product_not_found")
-    )
-    flagged = flagged.withColumn("static_reason", static_reason)
-    stream = flagged.groupBy("product_key").applyInPandasWithState(
-        _intake_state_fn, INTAKE_OUT, INTAKE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    parts = {
-        "outcomes": lambda b: b,
-        "order_headers": lambda b: b.filter("accepted").select(
-            "order_id", "customer_id", F.lit("created").alias("order_status"),
-            F.col("ts").alias("order_purchase_timestamp"),
-            (F.col("ts") + F.expr("INTERVAL 14 DAYS")).alias("order_estimated_delivery_date"),
-        ),
-        "order_items": lambda b: b.filter("accepted").select(
-            "order_id", F.lit(1).alias("order_item_id"), "product_id", "seller_id",
-            (F.col("ts") + F.expr("INTERVAL 3 DAYS")).alias("shipping_limit_date"), "price", "freight_value",
-        ),
-        "rejected_requests": lambda b: b.filter(~F.col("accepted")),
-    }
-    _run(stream.writeStream.foreachBatch(_batch_writer(run, parts)), f"{run}/_checkpoint")
-    return _read_parts(spark, run, "outcomes", INTAKE_OUT).select(
-        "request_id", "seq", "accepted", "reject_reason", "order_id", "new_stock"
-    )
+    """Places orders from arriving checkout requests; stock and accepted request ids are carried on in lasting tables."""
+    requests = read_table_stream(spark, source, "order_requests", max_files)
+    root = output or new_run_dir(spark, "stream_order_intake")
+    once = lambda rows: rows.dropDuplicates(["seq"])
+    tables = _run_shop_stream(spark, source, requests, root, lambda mk, run, rows: run_shop(mk, run, None, once(rows), late=True))
+    return tables.read("request_outcomes", OUTCOMES)
 
 
 # ---- review alerts --------------------------------------------------------------
