@@ -7,7 +7,7 @@ customer_unique_id, which makes every score reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
@@ -164,6 +164,25 @@ def repurchase_buckets(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def cohort_retention(spark: SparkSession, source) -> DataFrame:
+    """How many persons of each first-purchase month buy again in each later month."""
+    mk = Marketplace.of(spark, source)
+    customers = mk.customers_clean().select("customer_key", "customer_unique_id")
+    month = F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp") - 1
+    bought = mk.orders().filter(F.col("order_status") == "delivered").join(customers, "customer_key").select("customer_unique_id", month.alias("month")).distinct()
+    # A person's months meet in one task; their number is bounded by the calendar.
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    active = bought.withColumn("first", first).groupBy("first", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = active.filter("month = first").select("first", F.col("active_customers").alias("cohort_size"))
+    return active.join(sizes, "first").select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort_month"),
+        (F.col("month") - F.col("first")).cast("int").alias("months_since"),
+        "cohort_size",
+        "active_customers",
+        C.pct("active_customers", "cohort_size", 2).alias("retention_pct"),
+    )
+
+
 # ---- oracle statements (DuckDB) -------------------------------------------
 
 _RFM = (
@@ -235,3 +254,18 @@ SELECT CASE r_score WHEN 5 THEN 'Champions' WHEN 4 THEN 'Loyal' WHEN 3 THEN 'Pot
 FROM s GROUP BY 1
 """
 )
+
+COHORT_RETENTION_SQL = (
+    "WITH "
+    + S.CTES
+    + f""",
+b AS (SELECT DISTINCT customer_unique_id AS p, date_trunc('month', order_purchase_timestamp) AS m
+      FROM o JOIN c USING (ck) WHERE order_status = 'delivered'),
+f AS (SELECT p, min(m) AS first FROM b GROUP BY 1),
+z AS (SELECT first, count(*) AS cohort_size FROM f GROUP BY 1),
+a AS (SELECT first, m, count(*) AS n FROM b JOIN f USING (p) GROUP BY ALL)
+SELECT strftime(first, '%Y-%m') AS cohort_month, date_diff('month', first, m) AS months_since, cohort_size, n AS active_customers,
+       {S.rnd('100 * n', 'cohort_size', 2)} AS retention_pct
+FROM a JOIN z USING (first)
+"""
+)

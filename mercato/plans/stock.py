@@ -506,6 +506,48 @@ def place_orders(
     return stored.select(*OUTCOME_COLUMNS)
 
 
+def daily_stock_movement(spark: SparkSession, source) -> DataFrame:
+    """Units ordered, restocked and adjusted per product and day, for trend charts."""
+    moved = F.col("new_stock").cast("long") - F.col("old_stock")
+    units = lambda kind, sign: F.coalesce(F.sum(F.when(F.col("kind") == kind, moved * sign)), F.lit(0)).cast("long")
+    return (
+        ledger_frame(spark, source).filter("applied")
+        .groupBy("product_id", F.to_date("ts").alias("day"))
+        .agg(units("ORDER", -1).alias("units_ordered"), units("RESTOCK", 1).alias("units_restocked"), units("ADJUST", 1).alias("units_adjusted"))
+    )
+
+
+def stockout_periods(spark: SparkSession, source) -> DataFrame:
+    """Every period in which a product was out of stock, with the orders turned away in it, to judge missed sales.
+
+    The ledger's rows are matched to the start of their period inside each seq
+    chunk; a period that reaches across chunks is carried over from one row per
+    chunk, so a product's whole history never meets in one task.
+    """
+    mk = Marketplace.of(spark, source)
+    led = ledger_frame(spark, mk).filter("old_stock IS NOT NULL")
+    starts, ends = F.col("applied") & (F.col("old_stock") >= 1) & (F.col("new_stock") < 1), F.col("applied") & (F.col("old_stock") < 1) & (F.col("new_stock") >= 1)
+    missed = (F.col("kind") == "ORDER") & ~F.col("applied")
+    rows = led.select("product_id", "bucket", "seq", "position", "ts", starts.alias("starts"), ends.alias("ends"), missed.alias("missed")).filter("starts OR ends OR missed")
+    opening = L.opening_stock(mk.table("inventory")).filter("s0 < 1").select(
+        "product_id", F.lit(-1).cast("long").alias("bucket"), F.lit(0).cast("long").alias("seq"), F.lit(-1).alias("position"), F.lit(None).cast("timestamp_ntz").alias("ts"),
+        F.lit(True).alias("starts"), F.lit(False).alias("ends"), F.lit(False).alias("missed"),
+    )
+    run = new_run_dir(spark, "stockout_periods")
+    sinks.write_table(rows.unionByName(opening), f"{run}/changes")
+    rows = spark.read.parquet(f"{run}/changes")
+    own_start = F.when(F.col("starts"), F.col("seq"))
+    inside = Window.partitionBy("product_id", "bucket").orderBy("seq", "position").rowsBetween(Window.unboundedPreceding, 0)
+    over_chunks = Window.partitionBy("product_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("product_id", "bucket").agg(F.max(own_start).alias("last")).withColumn("carried", F.last("last", ignorenulls=True).over(over_chunks)).drop("last")
+    return (
+        rows.withColumn("start_seq", F.last(own_start, ignorenulls=True).over(inside))
+        .join(carried, ["product_id", "bucket"])
+        .groupBy("product_id", F.coalesce("start_seq", "carried").alias("start_seq"))
+        .agg(F.max(F.when(F.col("starts"), F.col("ts"))).alias("started_at"), F.max(F.when(F.col("ends"), F.col("ts"))).alias("ended_at"), F.count_if("missed").alias("missed_orders"))
+    )
+
+
 # ---- oracle statements (DuckDB) -------------------------------------------
 
 _OPENING = """

@@ -1,9 +1,10 @@
 """Reading the marketplace CSV exports and storing them as Parquet tables.
 
 Exports are UTF-8 with one header row, comma separators, optional double
-quotes (doubled inside a field) and columns bound by position. Review text may
-hold quoted line breaks, so that file is read with `multiLine`, which Spark
-cannot split; every other file is read in parallel splits. Fields are read as
+quotes (doubled inside a field) and columns bound by position. Text may hold
+quoted line breaks, and files that do are read with `multiLine`, which Spark
+cannot split; exports are therefore written as many files of bounded size. By default
+only reviews are read that way, other files in parallel splits. Fields are read as
 strings, then cast with `try_cast`, so a malformed value becomes NULL and is
 caught by the load's rules instead of failing the read.
 """
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.session import new_run_dir
 from mercato.sources import sinks
-from mercato.sources.schemas import SCHEMAS
+from mercato.sources.schemas import SALES_TABLES, SCHEMAS
+from mercato.sources.tables import Marketplace
 
 # Geolocation points per zip prefix, only loaded and counted.
 GEOLOCATION_SCHEMA = T.StructType(
@@ -35,11 +38,12 @@ def schema_of(name: str) -> T.StructType:
     return GEOLOCATION_SCHEMA if name == "geolocation" else SCHEMAS[name]
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool | None = None) -> DataFrame:
     """One CSV export as a typed DataFrame with the table's schema.
 
     Columns bind by position; empty fields become NULL; timestamps use
-    `yyyy-MM-dd HH:mm:ss`.
+    `yyyy-MM-dd HH:mm:ss`, with or without a fraction. `multi_line` tells
+    whether fields may hold line breaks.
     """
     schema = schema_of(name)
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
@@ -48,7 +52,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", name in MULTILINE_TABLES)
+        .option("multiLine", name in MULTILINE_TABLES if multi_line is None else multi_line)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -58,12 +62,41 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         if isinstance(f.dataType, T.StringType):
             cols.append(c.alias(f.name))
         elif isinstance(f.dataType, T.TimestampNTZType):
-            cols.append(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias(f.name))
+            cols.append(c.try_cast("timestamp_ntz").alias(f.name))
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
     return raw.select(*cols)
 
 
+def write_csv_table(df: DataFrame, path: str, rows_per_file: int = 200_000) -> None:
+    """Exports a table as CSV files that `read_csv_table` reads back without loss, but for empty strings, which become NULL."""
+    (
+        df.write.option("header", True).option("quoteAll", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+        .option("nullValue", "").option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", rows_per_file).csv(path)
+    )
+
+
+def load_csv_exports(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+    """Exports the eight raw tables as CSV, imports them again and reports what arrived.
+
+    One row per table: its rows, its values that are not NULL and the characters
+    of all its text. The imported tables lie below `output`, in a folder that other
+    jobs take as their source.
+    """
+    mk = Marketplace.of(spark, source)
+    run, rows = new_run_dir(spark, "csv_exports", output), []
+    for name in SALES_TABLES:
+        table = mk.table(name)
+        write_csv_table(table.select(*(F.col(c).cast("string").alias(c) for c in table.columns)), f"{run}/csv/{name}")
+        path = sinks.write_table(read_csv_table(spark, f"{run}/csv/{name}", name, multi_line=True), f"{run}/tables/{name}.parquet")
+        stored = spark.read.schema(schema_of(name)).parquet(path)
+        texts = [F.sum(F.length(f.name)) for f in schema_of(name).fields if isinstance(f.dataType, T.StringType)]
+        total = lambda sums: sum((F.coalesce(x, F.lit(0)) for x in sums), F.lit(0)).cast("long")
+        rows.append((name, *stored.agg(F.count(F.lit(1)), total([F.count(c) for c in stored.columns]), total(texts)).first()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, filled_values bigint, text_length bigint")
+
+
 def csv_to_parquet(
     spark: SparkSession, csv_folder: str, output: str, tables: list[str] | None = None
 ) -> DataFrame:
