@@ -61,6 +61,9 @@ class BytePairs:
     def bytes_of(self, ids: np.ndarray) -> bytes:
         return self.encoding.decode_bytes(ids.tolist())
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self.bytes_of(ids).decode("utf-8", "replace")
+
     def join(self, left: np.ndarray, right: np.ndarray, window: int = 4) -> np.ndarray:
         """Ids of a stretch from those of its two parts."""
         while True:
@@ -139,14 +142,15 @@ def load_vocabulary(path: str, special: bool = True) -> BytePairs:
     return BytePairs(path, special)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", part_chars: int = 50_000) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", part_chars: int = 50_000, with_text: bool = False) -> DataFrame:
     """One row per document: doc_id and `ids`, its tokens as little-endian 32-bit numbers.
 
     `vocabulary` is the path of a file of the tokenizers library with a
     byte-level BPE vocabulary, which every executor can read. Texts of more than
     `part_chars` characters are encoded in parts of that size, which Spark deals out
     anew, so no task has to encode a very long text alone. Names of special
-    tokens in a text are encoded as these tokens. Null texts count as empty and
+    tokens in a text are encoded as these tokens. `with_text` adds column `text`,
+    what the tokens decode to. Null texts count as empty and
     have no tokens; repeated rows each get their row; other columns are ignored.
     """
     ship_python_code()
@@ -154,10 +158,14 @@ def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     is_long = F.length("text") > part_chars
 
+    def described(doc_ids: pd.Series, ids: list[np.ndarray]) -> pd.DataFrame:
+        out = pd.DataFrame({"doc_id": doc_ids.astype(object), "ids": [x.tobytes() for x in ids]})
+        return out.assign(text=list(map(load_vocabulary(vocabulary).decode, ids))) if with_text else out
+
     def encode_short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = load_vocabulary(vocabulary).encode
-        for part in in_slices(batches):
-            yield pd.DataFrame({"doc_id": part["doc_id"].astype(object), "ids": [encode(x).tobytes() for x in part["text"]]})
+        for part in in_slices(batches, chars=1_000_000):
+            yield described(part["doc_id"], [encode(x) for x in part["text"]])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = load_vocabulary(vocabulary)
@@ -176,12 +184,12 @@ def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
         copies = parts.loc[parts["number"] == 0, "doc_id"].astype(object)
         own, parts = load_vocabulary(vocabulary), parts.sort_values("number").drop_duplicates("number")
         ids = own.assemble(parts["stretch"].to_numpy(), [np.frombuffer(x, "<u4") for x in parts["ids"]])
-        return pd.DataFrame({"doc_id": copies, "ids": [ids.tobytes()] * len(copies)})
+        return described(copies, [ids] * len(copies))
 
     part = f"doc_id {kind}, key struct<id:string,h:bigint,n:int>, number int, stretch int"
     long = rows.where(is_long).withColumn("key", document_key("doc_id", "text"))
     dealt = long.mapInPandas(cut, f"{part}, text string").repartition("key", "number").mapInPandas(encode_parts, f"{part}, ids binary")
-    encoded = f"doc_id {kind}, ids binary"
+    encoded = f"doc_id {kind}, ids binary" + (", text string" if with_text else "")
     return rows.where(~is_long).mapInPandas(encode_short, encoded).unionByName(dealt.groupBy("key").applyInPandas(assemble, encoded))
 
 
@@ -191,7 +199,7 @@ def decode_ids(ids: str | Column, vocabulary: str) -> Column:
     @F.pandas_udf("string")
     def decode(values: pd.Series) -> pd.Series:
         own = load_vocabulary(vocabulary)
-        return pd.Series([None if x is None else own.bytes_of(np.frombuffer(x, "<u4")).decode("utf-8", "replace") for x in values], dtype=object)
+        return pd.Series([None if x is None else own.decode(np.frombuffer(x, "<u4")) for x in values], dtype=object)
 
     return decode(ids)
 
@@ -201,6 +209,5 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The vocabulary lies in the folder that TOKENIZER_DIR names.
     """
-    vocabulary = default_tokenizer("byte_bpe_50k.json")
-    encoded = encode_texts(read_table(spark, sf_dir, "documents"), vocabulary).withColumn("text", decode_ids("ids", vocabulary))
+    encoded = encode_texts(read_table(spark, sf_dir, "documents"), default_tokenizer("byte_bpe_50k.json"), with_text=True)
     return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -41,12 +41,12 @@ ODD = [
 def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, library, part_chars):
     texts = made_up(10) + ODD
     docs = frame(spark, texts)
-    got = encode_texts(docs.unionByName(docs), vocabulary, part_chars=part_chars).withColumn("back", decode_ids("ids", vocabulary)).collect()
+    got = encode_texts(docs.unionByName(docs), vocabulary, part_chars=part_chars, with_text=True).withColumn("back", decode_ids("ids", vocabulary)).collect()
     assert sorted(r.doc_id for r in got) == sorted([*range(len(texts))] * 2)
     for r in got:
         text = texts[r.doc_id] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == library(text), text[:50]
-        assert r.back == text
+        assert r.back == r.text == text
 
 
 def test_joins_agree_with_merging_the_whole(vocabulary):
