@@ -185,13 +185,14 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The rows of `docs` with personal data in the text masked; null texts stay null."""
+    """The rows of `docs` with personal data in the text masked; null texts stay null, other columns may have any name."""
     found = personal_data(docs, doc_id, text, **options)
     spans = found.select(F.col("key").alias("_key"), F.sort_array(F.concat("base", "added")).alias("_spans")).where(F.size("_spans") > 0).dropDuplicates(["_key"])
-    key = document_key("_id", "_text")
-    marked = docs.withColumn("_id", F.col(doc_id)).withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumn("_key", key).drop("_id", "_text")
-    joined = marked.join(spans, "_key", "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(masked(F.col(text), F.col("_spans")))).select(*docs.columns)
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
+    rows = docs.select(row, F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text")).select("_row", document_key("_id", "_text").alias("_key"))
+    own = F.col("_row").getField
+    clean = F.when(F.col("_spans").isNull(), own(text)).otherwise(masked(own(text), F.col("_spans")))
+    return rows.join(spans, "_key", "left").select(*((clean if c == text else own(c)).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def learn_lexicon(rows: DataFrame, min_ratio: float = 20, min_docs: int = 3, siz
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, score: str = "toxicity", usable: Column | None = None, doc_id: str = "doc_id", text: str = "text", max_labels: int = 20_000, trees: int = 12) -> DataFrame:
-    """The rows of `docs` with a probability from 0 to 1 in column `score`.
+    """The rows of `docs` with a probability from 0 to 1 in column `score`, which replaces one of that name.
 
     Trained on documents with a row in `labels` (doc_id, toxic) for which
     `usable`, a condition on doc_id, holds; of these at most `max_labels`,
@@ -116,7 +116,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, score: str = "toxicity", u
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = stored(texts.join(F.broadcast(chosen), "doc_id").withColumn("half", F.xxhash64("doc_id", F.lit(1)) % 2 == 0), "labelled")
     share, kinds = rows.agg(F.avg("label"), F.count_distinct("half", "label")).first()
-    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text).alias("text"))
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != score)).alias("row"), F.col(text).alias("text"))
     if kinds < 4:
         return row.select("row.*", F.lit(float(share or 0)).alias(score))
     lexicon = learn_lexicon(rows.where("half"))

@@ -216,3 +216,13 @@ def test_empty_tables_and_no_labels(spark, tokenizers):
     assert with_toxicity(docs, labels).count() == with_surprise(docs, labels).count() == docs.count()
     assert with_toxicity(none, labels).count() == line_quality(none).count() == license_scan(none).count() == personal_data(none).count() == 0
     assert edited_fingerprints(none).count() == pack_documents(none, f"{tokenizers}/byte_bpe_50k.json").count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "host 10.0.0.7", "x", "y", 5.0), (2, None, "x", "y", 5.0)], "doc_id long, text string, _id string, `a.b` string, toxicity double")
+    masked = mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect())) == [(1, "host <IP>", "x", "y", 5.0), (2, None, "x", "y", 5.0)]
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    scored = with_toxicity(docs, labels)
+    assert sorted(scored.columns) == sorted(docs.columns) and {r.toxicity for r in scored.collect()} == {0.0}
