@@ -233,7 +233,7 @@ ANSWERED = "kind string, shard int, block long, reply binary, summary array<long
 MEASURED = "block long, at long, held_out boolean, numbers array<double>, low array<long>, shard int, keys binary, sums binary, wanted binary"
 
 
-def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", block_chars: int = 12_000_000) -> DataFrame:
+def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", block_chars: int = 4_000_000, shard_chars: int = 12_000_000) -> DataFrame:
     """Score every text by a word-pair model learned from the rows where `held_out` is not true.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
@@ -245,19 +245,22 @@ def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     Null texts count as empty, a null `held_out` as false; repeated rows are
     trained on as often as they occur; other columns are ignored. Without
     training rows every word is unknown and scores are based on one count.
+
+    A task holds one block of about `block_chars` characters, or the counts of
+    one shard; there is a shard for every `shard_chars` characters of the corpus.
     """
     ship_python_code()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     chars, trained = rows.agg(F.sum(F.length("text") + 1), F.count_if(~F.col("held_out"))).first()
-    blocks = 1 + (chars or 0) // block_chars
+    blocks, shards = 1 + (chars or 0) // block_chars, 1 + (chars or 0) // shard_chars
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     order = ["text", "doc_id"]  # the same in both passes over a block
 
     def ask_block(block: pd.DataFrame) -> pd.DataFrame:
-        return ask(block.sort_values(order), blocks)
+        return ask(block.sort_values(order), shards)
 
     def measure_block(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        return measure(block.sort_values(order), replies, blocks)
+        return measure(block.sort_values(order), replies, shards)
 
     answers = stored(rows.groupBy("block").applyInPandas(ask_block, ASKED).groupBy("kind", "shard").applyInPandas(answer, ANSWERED), "katz-counts")
     sums = {r.kind: list(r)[1:] for r in answers.groupBy("kind").agg(*(F.sum(F.col("summary")[i]) for i in range(LOW + 3))).collect()}

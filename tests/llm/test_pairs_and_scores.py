@@ -82,7 +82,7 @@ def test_katz_scores_follow_the_definition(spark):
     texts = made_up(40)
     out = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))]
     scores, singles, tokens = katz_by_definition(texts, out)
-    rows = katz_scores(frame(spark, texts), F.crc32(F.col("doc_id").cast("string")) % 7 == 2, block_chars=3000).collect()
+    rows = katz_scores(frame(spark, texts), F.crc32(F.col("doc_id").cast("string")) % 7 == 2, block_chars=3000, shard_chars=7000).collect()
     assert len(rows) == len(texts)
     n, v = sum(singles.values()), len(singles)
     for r in rows:
