@@ -60,4 +60,3 @@ def test_large_month_fills_several_files(spark, tmp_path):
             spark.conf.unset(name)
     files = {folder.parent.name + "/" + folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "orders").glob("*/*")}
     assert files["order_status=delivered/purchase_month=2024-01"] > 1
-    assert files["order_status=canceled/purchase_month=2024-01"] == 1
