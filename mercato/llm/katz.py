@@ -233,7 +233,7 @@ ANSWERED = "kind string, shard int, block long, reply binary, summary array<long
 MEASURED = "block long, at long, held_out boolean, numbers array<double>, low array<long>, shard int, keys binary, sums binary, wanted binary"
 
 
-def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", block_chars: int = 4_000_000, shard_chars: int = 12_000_000) -> DataFrame:
+def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", block_chars: int = 4_000_000, shard_chars: int = 4_000_000) -> DataFrame:
     """Score every text by a word-pair model learned from the rows where `held_out` is not true.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
