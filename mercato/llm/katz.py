@@ -12,6 +12,7 @@ whole corpus, enter only at the end.
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -39,12 +40,15 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Whole numbers below 2**32 as byte planes."""
-    return np.ascontiguousarray(numbers, np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Whole numbers, most of them small, compressed byte plane by byte plane.
+
+    Spark then holds few bytes for each, also where it reads many rows at once.
+    """
+    return zlib.compress(np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack_numbers(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def by_shard(keys: np.ndarray, shards: int):
@@ -116,7 +120,7 @@ def answer(asked: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "kind": asked["kind"].to_numpy(), "shard": asked["shard"].to_numpy(), "block": asked["block"].to_numpy(),
-            "reply": [np.ascontiguousarray(r, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for r in replies],
+            "reply": [pack_numbers(r) for r in replies],
             "summary": [summary if i == 0 else None for i in range(len(replies))],
         }
     )
@@ -140,7 +144,7 @@ def measure(block: pd.DataFrame, replies: pd.DataFrame, shards: int) -> pd.DataF
     got = {}
     for kind in ("word", "pair"):
         rows = replies[replies["kind"] == kind].sort_values("shard")
-        got[kind] = np.concatenate([np.ascontiguousarray(np.frombuffer(r, np.uint8).reshape(8, -1).T).view(np.int64).ravel() for r in rows["reply"]])
+        got[kind] = np.concatenate([unpack_numbers(r) for r in rows["reply"]])
     words, pairs, owned = got["word"] >> 1, got["pair"] >> 1, (got["pair"] & 1).astype(bool)
     n, owner = len(block), tokens.owner
     count, pair = words[tokens.word_at], pairs[tokens.pair_at]
@@ -181,7 +185,7 @@ def measure(block: pd.DataFrame, replies: pd.DataFrame, shards: int) -> pd.DataF
     for shard, s in by_shard(names[order], shards):
         a, b = np.searchsorted(at, [s.start, s.stop])
         need = np.column_stack([at[a:b] - s.start, wanted[a:b, 1], times[a:b]])
-        rows.append((first, shard, pack(names[order][s]), np.ascontiguousarray(sums[order][s].T).tobytes(), need.astype(np.int32).tobytes()))
+        rows.append((first, shard, pack(names[order][s]), pack_numbers(sums[order][s].T.ravel()), pack_numbers(need.ravel())))
     out.append(pd.DataFrame(rows, columns=["block", "shard", "keys", "sums", "wanted"]))
     # Objects, as missing whole numbers would turn the others into floats.
     both = pd.concat([x.astype(object) for x in out], ignore_index=True)[["doc_id", "block", "at", "held_out", "numbers", "low", "shard", "keys", "sums", "wanted"]]
@@ -206,7 +210,7 @@ def discounts(of_counts: list[int]) -> np.ndarray:
 def fall_back(parts: pd.DataFrame, total: int, pair_factors: np.ndarray, word_factors: np.ndarray) -> pd.DataFrame:
     """Log backoff weights of a shard's contexts, summed for each document that falls back from them."""
     keys = [unpack(k) for k in parts["keys"]]
-    sums = np.concatenate([np.frombuffer(s, np.int64).reshape(2 + 2 * LOW, -1) for s in parts["sums"]], axis=1)
+    sums = np.concatenate([unpack_numbers(s).reshape(2 + 2 * LOW, -1) for s in parts["sums"]], axis=1)
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     whole = np.array([np.bincount(at, weights=s, minlength=len(distinct)) for s in sums])
     counts = np.arange(1, LOW + 1)[:, None]
@@ -220,7 +224,7 @@ def fall_back(parts: pd.DataFrame, total: int, pair_factors: np.ndarray, word_fa
     weight = np.where(whole[0] > 0, np.log10(np.maximum(left, 1e-12)) - np.log10(np.maximum(unseen, 1e-12)), 0)
     out, offset = [], 0
     for block, k, wanted in zip(parts["block"], keys, parts["wanted"]):
-        need = np.frombuffer(wanted, np.int32).reshape(-1, 3)
+        need = unpack_numbers(wanted).reshape(-1, 3)
         if len(need):
             docs, where = np.unique(need[:, 1], return_inverse=True)
             out.append(pd.DataFrame({"block": block, "at": docs.astype(np.int64), "weight": np.bincount(where, weights=weight[at[offset + need[:, 0]]] * need[:, 2])}))
@@ -233,7 +237,7 @@ ANSWERED = "kind string, shard int, block long, reply binary, summary array<long
 MEASURED = "block long, at long, held_out boolean, numbers array<double>, low array<long>, shard int, keys binary, sums binary, wanted binary"
 
 
-def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", block_chars: int = 4_000_000, shard_chars: int = 4_000_000) -> DataFrame:
+def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", block_chars: int = 4_000_000, shard_chars: int = 12_000_000) -> DataFrame:
     """Score every text by a word-pair model learned from the rows where `held_out` is not true.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
