@@ -8,7 +8,7 @@ from corpus import LOWER, frame, made_up, words
 from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
-from mercato.llm.jaccard_join import near_duplicates, without_near_copies
+from mercato.llm.jaccard_join import candidate_links, gram_sets, looked_up, near_duplicates, without_near_copies
 from mercato.llm.katz import HIGH, LOW, discounts, katz_scores
 
 
@@ -46,6 +46,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(want)
 
 
+def test_texts_with_a_common_phrase_only_are_no_candidates(spark):
+    phrase = " ".join(f"common{k}" for k in range(20))
+    texts = [f"{phrase} " + " ".join(f"w{i}x{k}" for k in range(80)) for i in range(100)]
+    texts.append(texts[0].replace("w0x40", "edited"))
+    rows = [(i, common, grams.view(np.int64).tolist()) for i, (grams, common) in enumerate(looked_up(s, 80) for s in gram_sets(texts, 5))]
+    links = candidate_links(spark.createDataFrame(rows, "node long, common long, grams array<long>"))
+    assert {tuple(r) for r in links.collect()} == {(100, 0)}
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in connected_components(edges).collect()} == {0}
