@@ -15,7 +15,7 @@ from mercato.llm.line_quality import line_quality
 from mercato.llm.packing import pack_documents, solve_patterns
 from mercato.llm.personal_data import mask_personal_data, personal_data
 from mercato.llm.pieces import with_pieces
-from mercato.llm.text_quality import with_surprise
+from mercato.llm.text_quality import codes, count_trigrams, with_surprise
 from mercato.llm.toxicity import with_toxicity
 
 #: Made-up personal data.
@@ -205,9 +205,17 @@ def test_all_trusted_texts_set_the_limits_of_their_language(spark):
     texts = [t for t in made_up(150, seed=8) if t and len(t) > 200]
     docs = frame(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 10 == 0, "rare").otherwise("en"))
     labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
-    rows = with_surprise(docs, labels, max_trusted=8, quantile=1.0, slack=1.0).collect()
-    # Only the few counted texts do not set a limit.
-    assert sum(r.surprise > r.limit for r in rows) <= 8 and len({r.limit for r in rows}) == 2
+    rows = with_surprise(docs, labels, quantile=1.0, slack=1.0).collect()
+    assert sum(r.surprise > r.limit for r in rows) == 0 and len({r.limit for r in rows}) == 2
+
+
+def test_the_model_counts_all_trusted_texts(spark):
+    texts = [t for t in made_up(40, seed=8) if t]
+    halves = frame(spark, texts).select("text", (F.col("doc_id") % 2).cast("int").alias("half"))
+    counts = count_trigrams(halves)
+    assert [int(c.sum()) for c in counts] == [sum(len(t.encode()) for t in texts[h::2]) for h in (0, 1)]
+    found, n = np.unique(np.concatenate([codes(t) for t in texts]), return_counts=True)
+    assert (counts.sum(0)[found] == n).all()
 
 
 def test_empty_tables_and_no_labels(spark, tokenizers):
