@@ -126,16 +126,12 @@ def _first_failure(
         .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    body = F.struct(*[F.col(c) for c in others])
-    kept = distinct.groupBy(*keys).agg(F.min(body).alias("__kept"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*others))
+    marked = distinct.withColumn("__is_kept", place == 1)
     if unique_person and name == "customers":
         # The person id is unique too: of the kept rows, the smallest customer_id per person stays.
-        kept = kept.withColumn("customer_unique_id", F.col("__kept.customer_unique_id"))
-        winners = kept.groupBy("customer_unique_id").agg(F.min("customer_id").alias("customer_id"))
-        kept = kept.join(winners, ["customer_unique_id", "customer_id"], "left_semi").drop("customer_unique_id")
-    marked = distinct.join(kept, keys, "left").withColumn(
-        "__is_kept", F.coalesce(body.eqNullSafe(F.col("__kept")), F.lit(False))
-    )
+        least = F.min(F.when(F.col("__is_kept"), F.col("customer_id"))).over(Window.partitionBy("customer_unique_id"))
+        marked = marked.withColumn("__is_kept", F.col("__is_kept") & (F.col("customer_id") == least))
     accepted = marked.filter("__is_kept").select(
         *df.columns, F.lit(None).cast("string").alias("reason"), F.lit(1).cast("long").alias("copies")
     )
@@ -162,8 +158,8 @@ def _load(
     """Loads every table parent-first; returns (name, input rows, kept rows, checked) per table.
 
     With a run folder, accepted rows are written to `<run>/<table>` and
-    rejected rows with their reason to `<run>/rejected/<table>`, and children
-    check references against the accepted tables as written.
+    rejected rows with their reason to `<run>/rejected/<table>`, both from the
+    checked rows in `<run>/checked/<table>`, and children check references against the accepted tables as written.
     """
     mk = Marketplace.of(spark, source)
     kept: dict[str, DataFrame] = {}
@@ -172,6 +168,9 @@ def _load(
     def one(name: str) -> tuple[str, int, int, DataFrame, DataFrame]:
         raw = mk.table(name)
         checked = _first_failure(name, clean_table(name, raw), kept, unique_person)
+        if run is not None:
+            # Stored first, so that the checks run once for both kinds of rows.
+            checked = spark.read.schema(checked.schema).parquet(sinks.write_table(checked, f"{run}/checked/{name}"))
         accepted = checked.filter(F.col("reason").isNull()).drop("reason", "copies")
         if run is None:
             return name, 0, 0, checked, accepted
