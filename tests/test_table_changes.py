@@ -171,6 +171,15 @@ def test_load_summary_names_the_first_failing_rule(spark, tmp_path):
     }
 
 
+def test_load_checks_each_row_once(spark, tmp_path):
+    """Accepted and rejected rows are taken from the same stored rows."""
+    payment = {"order_id": "o1", "payment_sequential": 1, "payment_type": "card", "payment_installments": 1, "payment_value": money(1)}
+    mk = market(spark, order_payments=[payment, payment, payment | {"payment_type": "slip"}, payment | {"order_id": "o2", "payment_value": money(-1)}])
+    load.load_marketplace(spark, mk, run_dir=str(tmp_path / "run"))
+    rows = lambda folder: sorted((r.order_id, r.payment_type) for r in spark.read.parquet(f"{tmp_path}/run/{folder}/order_payments").collect())
+    assert rows("checked") == sorted(rows("") + rows("rejected")) and rows("") == [("o1", "card")]
+
+
 def broken(spark, source):
     raise ValueError("made to fail for the test")
 
