@@ -112,7 +112,7 @@ def price_freight_sample(
     item rows (ties by name).
     """
     mk = Marketplace.of(spark, source)
-    items = mk.table("order_items").dropDuplicates()
+    items = mk.distinct_rows("order_items")
     items = items.join(mk.product_categories(), "product_id")
     if categories is None:
         chosen = top_k(

@@ -85,3 +85,13 @@ def test_unique_person_rejects_second_customer_and_its_children(spark, tmp_path)
     assert (plain["customers"], plain["order_headers"], plain["order_items"]) == (2, 2, 2)
     assert (strict["customers"], strict["order_headers"], strict["order_items"]) == (1, 1, 1)
     assert strict["order_payments"] == 2
+
+
+def test_repeated_rows_are_removed_once_for_many_jobs(spark, tmp_path):
+    rows = [{"order_id": "o1", "order_item_id": 1, "product_id": "p", "seller_id": "s", "price": money(1)}] * 3
+    mk = market(spark, order_items=rows)
+    prepared = mk.with_distinct_rows(str(tmp_path / "distinct"))
+    assert spark.read.parquet(str(tmp_path / "distinct/order_items")).count() == 1
+    assert prepared.items().collect() == mk.items().collect()
+    assert prepared.table("order_items").count() == 3
+    assert prepared.with_tables(order_items=mk.table("order_items").limit(0)).items().count() == 0
