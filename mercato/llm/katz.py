@@ -137,8 +137,9 @@ def measure(block: pd.DataFrame, replies: pd.DataFrame, shards: int) -> pd.DataF
 
     Document rows carry numbers that become a score once discounts are known.
     Context rows carry, for the pairs this block counts for the corpus, how
-    many have each low count, and the counts of their second words; and which
-    documents fall back from the context, how often.
+    many have each low count, and the counts of their second words; of which of
+    them the block wants the backoff weight; and which documents fall back from
+    these, how often, which the block keeps for `add_up`.
     """
     tokens = BlockTokens(block["text"].tolist(), ~block["held_out"].to_numpy(bool))
     got = {}
@@ -184,11 +185,12 @@ def measure(block: pd.DataFrame, replies: pd.DataFrame, shards: int) -> pd.DataF
     at, wanted, times = at[by_place], wanted[by_place], times[by_place]
     for shard, s in by_shard(names[order], shards):
         a, b = np.searchsorted(at, [s.start, s.stop])
-        need = np.column_stack([at[a:b] - s.start, wanted[a:b, 1], times[a:b]])
-        rows.append((first, shard, pack(names[order][s]), pack_numbers(sums[order][s].T.ravel()), pack_numbers(need.ravel())))
-    out.append(pd.DataFrame(rows, columns=["block", "shard", "keys", "sums", "wanted"]))
+        places, which = np.unique(at[a:b] - s.start, return_inverse=True)
+        need = np.column_stack([which, wanted[a:b, 1], times[a:b]])
+        rows.append((first, shard, pack(names[order][s]), pack_numbers(sums[order][s].T.ravel()), *((pack_numbers(places), pack_numbers(need.ravel())) if b > a else (None, None))))
+    out.append(pd.DataFrame(rows, columns=["block", "shard", "keys", "sums", "wanted", "falls"]))
     # Objects, as missing whole numbers would turn the others into floats.
-    both = pd.concat([x.astype(object) for x in out], ignore_index=True)[["doc_id", "block", "at", "held_out", "numbers", "low", "shard", "keys", "sums", "wanted"]]
+    both = pd.concat([x.astype(object) for x in out], ignore_index=True)[["doc_id", "block", "at", "held_out", "numbers", "low", "shard", "keys", "sums", "wanted", "falls"]]
     return both.where(both.notna(), None)
 
 
@@ -208,7 +210,7 @@ def discounts(of_counts: list[int]) -> np.ndarray:
 
 
 def fall_back(parts: pd.DataFrame, total: int, pair_factors: np.ndarray, word_factors: np.ndarray) -> pd.DataFrame:
-    """Log backoff weights of a shard's contexts, summed for each document that falls back from them."""
+    """Log backoff weights of a shard's contexts for the blocks that want them, each context once a block."""
     keys = [unpack(k) for k in parts["keys"]]
     sums = np.concatenate([unpack_numbers(s).reshape(2 + 2 * LOW, -1) for s in parts["sums"]], axis=1)
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
@@ -223,18 +225,25 @@ def fall_back(parts: pd.DataFrame, total: int, pair_factors: np.ndarray, word_fa
     unseen = 1 - (whole[1] - taken_off(whole[1], whole[2 + LOW :], word_factors)) / total
     weight = np.where(whole[0] > 0, np.log10(np.maximum(left, 1e-12)) - np.log10(np.maximum(unseen, 1e-12)), 0)
     out, offset = [], 0
-    for block, k, wanted in zip(parts["block"], keys, parts["wanted"]):
-        need = unpack_numbers(wanted).reshape(-1, 3)
-        if len(need):
-            docs, where = np.unique(need[:, 1], return_inverse=True)
-            out.append(pd.DataFrame({"block": block, "at": docs.astype(np.int64), "weight": np.bincount(where, weights=weight[at[offset + need[:, 0]]] * need[:, 2])}))
+    for block, shard, k, wanted in zip(parts["block"], parts["shard"], keys, parts["wanted"]):
+        if wanted is not None:
+            out.append((block, shard, weight[at[offset + unpack_numbers(wanted)]].tobytes()))
         offset += len(k)
-    return pd.concat(out, ignore_index=True) if out else pd.DataFrame({"block": pd.Series(dtype="int64"), "at": pd.Series(dtype="int64"), "weight": pd.Series(dtype="float64")})
+    return pd.DataFrame(out, columns=["block", "shard", "weights"])
+
+
+def add_up(falls: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+    """The sum of log backoff weights of each document of a block that falls back, from all shards."""
+    both = falls.merge(weights[["shard", "weights"]], on="shard")
+    need = [unpack_numbers(x).reshape(-1, 3) for x in both["falls"]]
+    parts = [np.frombuffer(w)[n[:, 0]] * n[:, 2] for w, n in zip(both["weights"], need)]
+    docs, where = np.unique(np.concatenate([n[:, 1] for n in need]), return_inverse=True)
+    return pd.DataFrame({"block": falls["block"].iloc[0], "at": docs, "weight": np.bincount(where, weights=np.concatenate(parts))})
 
 
 ASKED = "kind string, shard int, block long, keys binary, counts binary"
 ANSWERED = "kind string, shard int, block long, reply binary, summary array<long>"
-MEASURED = "block long, at long, held_out boolean, numbers array<double>, low array<long>, shard int, keys binary, sums binary, wanted binary"
+MEASURED = "block long, at long, held_out boolean, numbers array<double>, low array<long>, shard int, keys binary, sums binary, wanted binary, falls binary"
 
 
 def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", block_chars: int = 4_000_000, shard_chars: int = 12_000_000) -> DataFrame:
@@ -278,9 +287,9 @@ def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     )
     weights = (
         measured.where("shard IS NOT NULL").select("shard", "block", "keys", "sums", "wanted").groupBy("shard")
-        .applyInPandas(lambda parts: fall_back(parts, total, pair_factors, word_factors), "block long, at long, weight double")
-        .groupBy("block", "at").agg(F.sum("weight").alias("weight"))
+        .applyInPandas(lambda parts: fall_back(parts, total, pair_factors, word_factors), "block long, shard int, weights binary")
     )
+    fallen_back = measured.where("falls IS NOT NULL").select("block", "shard", "falls").groupBy("block").cogroup(weights.groupBy("block")).applyInPandas(add_up, "block long, at long, weight double")
     n_tokens, n_known, log_counts, log_pairs, from_start, log_fallen, fallen, unknown = (F.col("numbers")[i] for i in range(8))
     n_low = lambda start: sum(F.col("low")[start + i] for i in range(LOW))
     by_low = lambda start, factors: sum(F.col("low")[start + i] * math.log10(f) for i, f in enumerate(factors))
@@ -290,7 +299,7 @@ def katz_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         + log_fallen - fallen * math.log10(total) + by_low(LOW, word_factors) + (fallen - n_low(LOW)) * math.log10(1 - HIGH)
         + unknown * math.log10(unseen_word) + F.coalesce("weight", F.lit(0.0))
     )
-    return measured.where("at IS NOT NULL").join(weights, ["block", "at"], "left").select(
+    return measured.where("at IS NOT NULL").join(fallen_back, ["block", "at"], "left").select(
         "doc_id",
         "held_out",
         n_tokens.cast("long").alias("n_tokens"),

@@ -3,13 +3,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from corpus import LOWER, frame, made_up, words
 from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
 from mercato.llm.jaccard_join import candidate_links, gram_sets, looked_up, near_duplicates, without_near_copies
-from mercato.llm.katz import HIGH, LOW, discounts, katz_scores
+from mercato.llm.katz import HIGH, LOW, add_up, answer, ask, discounts, fall_back, katz_scores, measure
 
 
 def gram_set(text, width):
@@ -101,6 +102,19 @@ def test_katz_scores_follow_the_definition(spark):
         assert np.isclose(r.score, scores[r.doc_id])
 
 
+def test_shards_answer_a_block_at_once():
+    """More shards must not mean more rows for each document."""
+    shards, texts = 16, [t for t in made_up(80) if t]
+    block = pd.DataFrame({"doc_id": range(len(texts)), "text": texts, "held_out": [i % 2 == 0 for i in range(len(texts))], "block": 0})
+    answers = pd.concat([answer(x) for _, x in ask(block, shards).groupby(["kind", "shard"])])
+    parts = measure(block, answers, shards)
+    parts = parts[parts["shard"].notna()]
+    rows = [fall_back(x, 1000, discounts([0] * 6), discounts([0] * 6)) for _, x in parts.groupby("shard")]
+    assert 1 < sum(map(len, rows)) <= shards
+    documents = add_up(parts[parts["falls"].notna()], pd.concat(rows))
+    assert documents["at"].is_unique and shards < len(documents) <= len(texts)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).where("false")
     assert near_duplicates(docs).count() == 0
