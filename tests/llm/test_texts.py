@@ -1,10 +1,12 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from corpus import frame, made_up, words
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from mercato.llm.line_quality import line_quality
 from mercato.llm.packing import pack_documents, solve_patterns
 from mercato.llm.personal_data import mask_personal_data, personal_data
 from mercato.llm.pieces import with_pieces
-from mercato.llm.text_quality import codes, count_trigrams, with_surprise
+from mercato.llm.text_quality import codes, count_trigrams, partial_counts, with_surprise
 from mercato.llm.toxicity import with_toxicity
 
 #: Made-up personal data.
@@ -218,6 +220,17 @@ def test_the_model_counts_all_trusted_texts(spark):
     assert (counts.sum(0)[found] == n).all()
 
 
+def test_counting_takes_memory_for_the_trigrams_found_only():
+    batch = pd.DataFrame({"text": ["some words of a text"] * 20, "half": [0, 1] * 10})
+    tracemalloc.start()
+    try:
+        (found,) = partial_counts(iter([batch, batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["n"].sum() == 40 * len("some words of a text") and peak < 10_000_000
+
+
 def test_empty_tables_and_no_labels(spark, tokenizers):
     docs, labels = frame(spark, made_up(3)), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     none = docs.where("false")
