@@ -154,6 +154,22 @@ def test_shared_lines_are_boilerplate_however_large_the_host(spark):
         assert kept == set(range(50, n))
 
 
+def test_symbols_repeated_lines_and_odd_words_are_rejected(spark):
+    """The texts are made up; each breaks one rule, the first none."""
+    own = lambda i, n=60: [f"w{i}x{k}" for k in range(n)]
+    texts = [
+        " ".join(own(0)),
+        " ".join(w + "#" * (k % 6 == 0) for k, w in enumerate(own(1))),
+        "\n".join([*own(2), *own(2, 40)[::-1]]),
+        " ".join(w + "long" * 3 for w in own(3)),
+        " ".join(chr(0x4E00 + k) for k in range(60)),
+    ]
+    # Most characters are the documents' own, but too few words are.
+    texts += [" ".join(w + "own" for w in own(i, 45)) + "\n" + " ".join("abcdefghijklmnop") for i in range(5, 55)]
+    rows = line_quality(frame(spark, texts)).collect()
+    assert not any(r.base_failed for r in rows) and [r.doc_id for r in rows if r.kept] == [0]
+
+
 def test_packing_places_every_token_once(spark, tokenizers):
     from tokenizers import Tokenizer
 
