@@ -40,6 +40,30 @@ def test_peer_items_equal_a_count_by_hand(spark, block):
     assert got == by_hand(owned, targets, candidates)
 
 
+@pytest.mark.parametrize("best", [1, 3])
+def test_best_peer_items_are_complete_and_exact(spark, best):
+    rng = random.Random(8)
+    # Popularity falls steeply; person 0 owns a large part of all items, and some persons own several popular ones.
+    items = [f"i{n:02}" for n in range(60)]
+    owned = {p: {i: rng.randint(1, 4) for n, i in enumerate(items) if rng.random() < 0.8 / (1 + n)} for p in range(1, 300)}
+    owned = {0: dict.fromkeys(items[::2], 1)} | {p: mine for p, mine in owned.items() if mine}
+    targets, candidates = set(range(0, 300, 3)), set(items[1:])
+    rows = [(p, i, n) for p, mine in owned.items() for i, n in mine.items()]
+    people, found = peer_items(
+        spark.createDataFrame(rows, "person int, item string, units long"),
+        spark.createDataFrame([(t,) for t in targets], "person int"),
+        spark.createDataFrame([(c,) for c in candidates], "item string"),
+        best=best,
+    )
+    got = {(r.person, r["item"]): (r.peers, r.units) for r in people.join(found, "set").collect()}
+    every = by_hand(owned, targets, candidates)
+    assert got.items() <= every.items()
+    assert len(got) < len(every) / 2  # the others are ruled out before they are added up
+    for t in targets & owned.keys():
+        first = sorted((-n, i) for (person, i), (n, _) in every.items() if person == t)[:best]
+        assert first == sorted((-n, i) for (person, i), (n, _) in got.items() if person == t)[:best]
+
+
 def test_large_month_fills_several_files(spark, tmp_path):
     day = lambda month, n: dt.datetime(2024, month, 1 + n % 28, n % 24)
     rows = [("delivered", 1, 6000), ("delivered", 2, 5), ("canceled", 1, 3)]
