@@ -103,44 +103,37 @@ def _first_failure(
     check = F.lit(False)
     for rule in _value_rules(name):
         check = check | ~F.coalesce(rule, F.lit(True))
-    out = df
+    keys = list(PRIMARY_KEYS[name])
+    others = [c for c in df.columns if c not in keys]
+    # Repeated rows first collapse into one row with a copy count (combined
+    # map-side, so a key repeated on a third of all rows never reaches one task as rows).
+    out = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     missing = F.lit(False)
-    for i, (ccol, parent, pcol) in enumerate(PARENTS.get(name, [])):
+    # The reference that is part of the key comes last: rows then already lie together by key.
+    for i, (ccol, parent, pcol) in enumerate(sorted(PARENTS.get(name, []), key=lambda ref: ref[0] == keys[0])):
         flag = f"__p{i}"
-        keys = kept[parent].select(F.col(pcol).alias(ccol)).distinct().withColumn(flag, F.lit(True))
-        out = out.join(keys, ccol, "left")
+        found = kept[parent].select(F.col(pcol).alias(ccol)).distinct().withColumn(flag, F.lit(True))
+        out = out.join(found, ccol, "left")
         missing = missing | (F.col(ccol).isNotNull() & F.col(flag).isNull())
     reason = (
         F.when(not_null, "not_null").when(check, "check").when(missing, "missing_parent")
     )
-    out = out.withColumn("reason", reason).select(*df.columns, "reason")
-    failed = out.filter(F.col("reason").isNotNull()).withColumn("copies", F.lit(1).cast("long"))
-    # Among passing rows one per key is kept. Whole-row copies first collapse
-    # into one row with a copy count (combined map-side, so a key repeated on
-    # a third of all rows never reaches one task as rows); the smallest
-    # distinct row of a key is kept and every other copy is a duplicate.
-    keys = list(PRIMARY_KEYS[name])
-    others = [c for c in df.columns if c not in keys]
-    distinct = (
-        out.filter(F.col("reason").isNull())
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*others))
-    marked = distinct.withColumn("__is_kept", place == 1)
+    out = out.withColumn("reason", reason).select(*df.columns, "reason", "copies")
+    # Among passing rows one per key is kept, the smallest; every other copy is
+    # a duplicate. Failed rows take no part and are spread by their content.
+    passed = F.col("reason").isNull()
+    apart = F.when(~passed, F.xxhash64(*df.columns))
+    place = F.row_number().over(Window.partitionBy(*keys, apart).orderBy(*others))
+    marked = out.withColumn("__is_kept", passed & (place == 1))
     if unique_person and name == "customers":
         # The person id is unique too: of the kept rows, the smallest customer_id per person stays.
         least = F.min(F.when(F.col("__is_kept"), F.col("customer_id"))).over(Window.partitionBy("customer_unique_id"))
         marked = marked.withColumn("__is_kept", F.col("__is_kept") & (F.col("customer_id") == least))
-    accepted = marked.filter("__is_kept").select(
-        *df.columns, F.lit(None).cast("string").alias("reason"), F.lit(1).cast("long").alias("copies")
-    )
-    duplicates = (
-        marked.withColumn("copies", F.col("copies") - F.col("__is_kept").cast("long"))
-        .filter(F.col("copies") > 0)
-        .select(*df.columns, F.lit("duplicate_key").alias("reason"), "copies")
-    )
-    return failed.unionByName(accepted).unionByName(duplicates)
+    one = F.col("__is_kept").cast("long")
+    accepted = F.struct(F.lit(None).cast("string").alias("reason"), one.alias("copies"))
+    rejected = F.struct(F.coalesce("reason", F.lit("duplicate_key")).alias("reason"), (F.col("copies") - one).alias("copies"))
+    parts = F.filter(F.array(accepted, rejected), lambda part: part["copies"] > 0)
+    return marked.select(*df.columns, F.explode(parts).alias("part")).select(*df.columns, "part.*")
 
 
 # Tables by depth in the key graph: a level only references earlier levels, so

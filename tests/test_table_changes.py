@@ -180,6 +180,17 @@ def test_load_checks_each_row_once(spark, tmp_path):
     assert rows("checked") == sorted(rows("") + rows("rejected")) and rows("") == [("o1", "card")]
 
 
+def test_load_stores_repeated_rejected_rows_once(spark, tmp_path):
+    """Copies collapse before they are checked, so that each is moved and stored once, whatever it fails."""
+    payment = {"order_id": "o1", "payment_sequential": 1, "payment_type": "card", "payment_installments": 1, "payment_value": money(1)}
+    unpaid, unknown = payment | {"order_id": "o2", "payment_value": money(-1)}, payment | {"order_id": None}
+    mk = market(spark, order_payments=[payment] * 4 + [unpaid] * 3 + [unknown] * 2, order_headers=[order("o3", "gone")] * 5)
+    load.load_marketplace(spark, mk, run_dir=str(tmp_path / "run"))
+    rows = lambda table: sorted((r.reason, r.copies) for r in spark.read.parquet(f"{tmp_path}/run/rejected/{table}").collect())
+    assert rows("order_payments") == [("check", 3), ("duplicate_key", 3), ("not_null", 2)]
+    assert rows("order_headers") == [("missing_parent", 5)]
+
+
 def broken(spark, source):
     raise ValueError("made to fail for the test")
 
