@@ -1,8 +1,9 @@
 """Co-occurrence counting of item pairs within groups (orders, persons).
 
-The count of a pair is the number of distinct groups holding both items. Two
+The count of a pair is the number of distinct groups holding both items. Three
 things keep it scalable:
 
+* Groups of a single row, which most orders are, hold no pair and go first.
 * Pruning: an item in fewer than `min_count` groups cannot be in a pair that
   reaches `min_count`, so such items are dropped before any pair exists.
 * Blocking: a group with more than `block` items is split by a hash of the
@@ -34,7 +35,9 @@ def co_occurrence(
 
     Returns columns item_a, item_b, n; only pairs with n >= min_count.
     """
-    distinct = df.select(group, item).filter(F.col(item).isNotNull()).distinct()
+    rows = df.select(group, item).filter(F.col(item).isNotNull())
+    several = rows.groupBy(group).agg(F.count(F.lit(1)).alias("__rows")).filter("__rows > 1").select(group)
+    distinct = rows.join(several, group, "left_semi").distinct()
     if min_count > 1:
         frequent = (
             distinct.groupBy(item)

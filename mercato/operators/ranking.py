@@ -101,7 +101,8 @@ def ntile(
     q + 1 rows and the rest q, exactly as SQL NTILE assigns them.
     """
     ranked = global_rank(df, order, "__r", ranges)
-    total = df.agg(F.count(F.lit(1)).alias("__n"))
+    # Counted on the stored rows, so that `df` is worked out once.
+    total = ranked.agg(F.count(F.lit(1)).alias("__n"))
     r = F.col("__r") - 1
     q = F.floor(F.col("__n") / tiles)
     m = F.col("__n") - q * tiles

@@ -6,6 +6,7 @@ import random
 import pytest
 from builders import market
 
+from mercato.operators.pairs import co_occurrence
 from mercato.operators.peers import peer_items
 from mercato.plans.load import write_partitioned_orders
 
@@ -64,6 +65,13 @@ def test_best_peer_items_are_complete_and_exact(spark, best):
         assert first == sorted((-n, i) for (person, i), (n, _) in got.items() if person == t)[:best]
 
 
+def test_pairs_ignore_groups_without_two_items(spark):
+    # Order 1 repeats a row, order 2 holds one item twice, order 3 a single one; two rows lack an order or an item.
+    rows = [(1, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "a"), (3, "b"), (4, "a"), (4, "b"), (4, "c"), (None, "a"), (None, "b"), (5, None), (5, "a")]
+    got = co_occurrence(spark.createDataFrame(rows, "g int, i string"), "g", "i", block=2)
+    assert {(r.item_a, r.item_b): r.n for r in got.collect()} == {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1}
+
+
 def test_large_month_fills_several_files(spark, tmp_path):
     day = lambda month, n: dt.datetime(2024, month, 1 + n % 28, n % 24)
     rows = [("delivered", 1, 6000), ("delivered", 2, 5), ("canceled", 1, 3)]

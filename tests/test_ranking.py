@@ -29,3 +29,8 @@ def test_global_rank_is_dense_and_total(spark):
     r = global_rank(df, [F.col("g"), F.col("id")], "rank", ranges=6)
     stats = r.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
     assert tuple(stats) == (1, 1000, 1000)
+
+
+def test_ntile_works_out_its_rows_once(spark, capsys):
+    ntile(spark.range(50), 5, [F.col("id")], "t").explain()
+    assert "Range" not in capsys.readouterr().out  # tiles are read from the stored rows only
